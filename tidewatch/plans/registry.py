@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import detection
+from tidewatch.plans import detection, evaluation
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -10,6 +10,16 @@ JOBS = {
     "rule_verdict_counts": detection.rule_verdict_counts,
     "decide_logged_flows": detection.decide_logged_flows,
     "daily_detection_summary": detection.daily_detection_summary,
+    "precision_recall_curve": evaluation.precision_recall_curve,
+    "best_threshold": evaluation.best_threshold,
+    "confusion_by_version": evaluation.confusion_by_version,
+    "classification_report": evaluation.classification_report,
+    "version_quality": evaluation.version_quality,
+    "roc_auc_by_version": evaluation.roc_auc_by_version,
+    "score_summary": evaluation.score_summary,
+    "decision_bands": evaluation.decision_bands,
+    "promotion_gate": evaluation.promotion_gate,
+    "platt_calibration": evaluation.platt_calibration,
 }
 
 # The jobs timed as the headline set.
