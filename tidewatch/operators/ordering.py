@@ -16,14 +16,18 @@ DEFAULT_RANGES = 1024
 
 def _range_index(df: DataFrame, groups: list[str], key: str, n_ranges: int, descending: bool):
     """Attach ``_rng``: an equal-width range of ``key`` within its group (ascending order)."""
-    bounds = df.groupBy(*groups).agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")).cast("double")
-    idx = F.when(width > 0, F.floor((F.col(key) - F.col("_lo")).cast("double") / width
-                                    * F.lit(n_ranges - 1e-9))).otherwise(F.lit(0)).cast("int")
+    # asinh is monotone and compresses heavy tails, so equal-width ranges of it stay balanced
+    # for skewed measurements as well as for uniform hashes.
+    t = F.asinh(F.col(key).cast("double"))
+    bounds = df.groupBy(*groups).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    idx = F.when(width > 0, F.least(F.floor((t - F.col("_lo")) / width * F.lit(n_ranges)),
+                                    F.lit(n_ranges - 1))).otherwise(F.lit(0)).cast("int")
     if descending:
         idx = F.lit(n_ranges) - idx
     # One row per group: small enough to broadcast when groups are few.
     joined = df.join(F.broadcast(bounds), groups) if groups else df.crossJoin(F.broadcast(bounds))
+
     return joined.withColumn("_rng", idx).drop("_lo", "_hi")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import detection, evaluation
+from tidewatch.plans import detection, evaluation, flows
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -20,6 +20,23 @@ JOBS = {
     "decision_bands": evaluation.decision_bands,
     "promotion_gate": evaluation.promotion_gate,
     "platt_calibration": evaluation.platt_calibration,
+    "flow_table_overview": flows.flow_table_overview,
+    "attack_label_distribution": flows.attack_label_distribution,
+    "class_balance": flows.class_balance,
+    "missing_value_ratios": flows.missing_value_ratios,
+    "derive_flow_features": flows.derive_flow_features,
+    "impute_flow_medians": flows.impute_flow_medians,
+    "serving_feature_fill": flows.serving_feature_fill,
+    "flow_training_profile": flows.flow_training_profile,
+    "holdout_last_day": flows.holdout_last_day,
+    "stratified_validation_split": flows.stratified_validation_split,
+    "sample_flows": flows.sample_flows,
+    "cap_flows_per_attack": flows.cap_flows_per_attack,
+    "train_test_mean_shift": flows.train_test_mean_shift,
+    "flow_lake_day": flows.flow_lake_day,
+    "latest_lake_hour": flows.latest_lake_hour,
+    "closed_lake_hours": flows.closed_lake_hours,
+    "flow_lake_late_arrivals": flows.flow_lake_late_arrivals,
 }
 
 # The jobs timed as the headline set.

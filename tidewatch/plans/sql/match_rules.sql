@@ -15,7 +15,7 @@ conds AS (SELECT name, unnest(conditions) AS c FROM rules),
 cond_hits AS (
   SELECT l.rid, k.name, count(*) AS n_true
   FROM conds k JOIN long l ON l.field = k.c.field
-  WHERE l.v IS NOT NULL AND NOT isnan(l.v) AND (
+  WHERE l.v IS NOT NULL AND NOT (lower(l.v::DOUBLE::VARCHAR) = 'nan') AND (
         (k.c.op = '>' AND l.v > k.c.value) OR (k.c.op = '<' AND l.v < k.c.value)
      OR (k.c.op = '>=' AND l.v >= k.c.value) OR (k.c.op = '<=' AND l.v <= k.c.value)
      OR (k.c.op = '==' AND l.v = k.c.value))
