@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import detection, evaluation, flows
+from tidewatch.plans import detection, drift, evaluation, flows
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -37,6 +37,12 @@ JOBS = {
     "latest_lake_hour": flows.latest_lake_hour,
     "closed_lake_hours": flows.closed_lake_hours,
     "flow_lake_late_arrivals": flows.flow_lake_late_arrivals,
+    "mean_drift": drift.mean_drift,
+    "ks_drift": drift.ks_drift,
+    "psi_drift": drift.psi_drift,
+    "drift_votes": drift.drift_votes,
+    "drift_score": drift.drift_score,
+    "health_verdict": drift.health_verdict,
 }
 
 # The jobs timed as the headline set.
