@@ -12,23 +12,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 1024
+ROWS_PER_RANGE = 1_000_000
 
 
 def _range_index(df: DataFrame, groups: list[str], key: str, n_ranges: int, descending: bool):
-    """Attach ``_rng``: an equal-width range of ``key`` within its group (ascending order)."""
+    """Attach ``_rng``: an equal-width range of ``key`` within its group (ascending order).
+
+    A group gets one range per ``ROWS_PER_RANGE`` rows (at most ``n_ranges``), so small groups
+    stay whole and only large ones are cut.
+    """
     # asinh is monotone and compresses heavy tails, so equal-width ranges of it stay balanced
     # for skewed measurements as well as for uniform hashes.
     t = F.asinh(F.col(key).cast("double"))
-    bounds = df.groupBy(*groups).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    bounds = df.groupBy(*groups).agg(
+        F.min(t).alias("_lo"), F.max(t).alias("_hi"),
+        F.least(F.lit(n_ranges), F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_RANGE))))
+        .cast("int").alias("_nr"))
     width = F.col("_hi") - F.col("_lo")
-    idx = F.when(width > 0, F.least(F.floor((t - F.col("_lo")) / width * F.lit(n_ranges)),
-                                    F.lit(n_ranges - 1))).otherwise(F.lit(0)).cast("int")
+    idx = F.when(width > 0, F.least(F.floor((t - F.col("_lo")) / width * F.col("_nr")),
+                                    F.col("_nr") - 1)).otherwise(F.lit(0)).cast("int")
     if descending:
-        idx = F.lit(n_ranges) - idx
+        idx = F.col("_nr") - idx
     # One row per group: small enough to broadcast when groups are few.
     joined = df.join(F.broadcast(bounds), groups) if groups else df.crossJoin(F.broadcast(bounds))
-
-    return joined.withColumn("_rng", idx).drop("_lo", "_hi")
+    return joined.withColumn("_rng", idx).drop("_lo", "_hi", "_nr")
 
 
 def running_sums(df: DataFrame, groups: list[str], key: str, values: list[str],
@@ -82,16 +89,16 @@ def smallest_k(df: DataFrame, groups: list[str], key: str, tie_cols: list[str],
     Only the one range per group that straddles the cut is ranked row by row.
     """
     ranged = _range_index(df, groups, key, n_ranges, descending=False)
-    counts = ranged.groupBy(*groups, "_rng").agg(F.count(F.lit(1)).alias("_n"), F.first(k).alias("_k"))
+    counts = ranged.groupBy(*groups, "_rng").agg(F.count(F.lit(1)).alias("_n"), F.first(k).alias("__k"))
     w_off = Window.partitionBy(*groups).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*groups, "_rng", "_n", "_k",
+    offsets = counts.select(*groups, "_rng", "_n", "__k",
                             F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_off"))
     joined = ranged.join(offsets, [*groups, "_rng"])
-    inside = F.col("_off") + F.col("_n") <= F.col("_k")
-    outside = F.col("_off") >= F.col("_k")
+    inside = F.col("_off") + F.col("_n") <= F.col("__k")
+    outside = F.col("_off") >= F.col("__k")
     w = Window.partitionBy(*groups, "_rng").orderBy(key, *tie_cols)
     # Rows of ranges wholly inside or outside the cut need no ranking; only the straddling one does.
     decided = joined.where(inside | outside).withColumn(flag, inside)
     straddle = (joined.where(~(inside | outside))
-                .withColumn(flag, F.row_number().over(w) + F.col("_off") <= F.col("_k")))
-    return decided.unionByName(straddle).drop("_rng", "_n", "_k", "_off")
+                .withColumn(flag, F.row_number().over(w) + F.col("_off") <= F.col("__k")))
+    return decided.unionByName(straddle).drop("_rng", "_n", "__k", "_off")

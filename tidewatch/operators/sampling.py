@@ -88,9 +88,9 @@ def undersample(df: DataFrame, label: str, key: Column, tie_cols: list[str]) ->
     if len(counts) < 2:
         return df
     (small, m), (large, _) = sorted(counts.items(), key=lambda kv: (kv[1], kv[0]))[:2]
-    keyed = df.withColumn("_k", key)
+    keyed = df.withColumn("_ukey", key)
     big = keyed.where(F.col(label) == large).withColumn("_quota", F.lit(m).cast("bigint"))
-    kept = smallest_k(big, [], "_k", tie_cols, F.col("_quota"), "_keep")
+    kept = smallest_k(big, [], "_ukey", tie_cols, F.col("_quota"), "_keep")
     return (keyed.where(F.col(label) != large)
             .unionByName(kept.where(F.col("_keep")).drop("_quota", "_keep"))
-            .drop("_k"))
+            .drop("_ukey"))

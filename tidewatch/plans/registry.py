@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import detection, drift, evaluation, flows
+from tidewatch.plans import detection, drift, evaluation, executables, flows
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -43,6 +43,16 @@ JOBS = {
     "drift_votes": drift.drift_votes,
     "drift_score": drift.drift_score,
     "health_verdict": drift.health_verdict,
+    "pe_labeled_lines": executables.pe_labeled_lines,
+    "flatten_pe_features": executables.flatten_pe_features,
+    "pe_ordered_split": executables.pe_ordered_split,
+    "pe_median_fill": executables.pe_median_fill,
+    "standardize_pe_features": executables.standardize_pe_features,
+    "undersample_pe_classes": executables.undersample_pe_classes,
+    "pe_size_histogram_by_class": executables.pe_size_histogram_by_class,
+    "pe_density_by_class": executables.pe_density_by_class,
+    "pe_correlation_screen": executables.pe_correlation_screen,
+    "pe_label_distribution": executables.pe_label_distribution,
 }
 
 # The jobs timed as the headline set.
