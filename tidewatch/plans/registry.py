@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import detection, drift, evaluation, executables, flows
+from tidewatch.plans import detection, drift, evaluation, executables, flows, retrieval
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -53,6 +53,14 @@ JOBS = {
     "pe_density_by_class": executables.pe_density_by_class,
     "pe_correlation_screen": executables.pe_correlation_screen,
     "pe_label_distribution": executables.pe_label_distribution,
+    "describe_flows": retrieval.describe_flows,
+    "current_case_index": retrieval.current_case_index,
+    "similar_cases": retrieval.similar_cases,
+    "approx_similar_cases": retrieval.approx_similar_cases,
+    "case_evidence": retrieval.case_evidence,
+    "enrich_detections": retrieval.enrich_detections,
+    "embed_flow_text": retrieval.embed_flow_text,
+    "build_case_index": retrieval.build_case_index,
 }
 
 # The jobs timed as the headline set.
