@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import detection, drift, evaluation, executables, flows, retrieval
+from tidewatch.plans import detection, drift, evaluation, executables, flows, retrieval, streams
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -61,6 +61,10 @@ JOBS = {
     "enrich_detections": retrieval.enrich_detections,
     "embed_flow_text": retrieval.embed_flow_text,
     "build_case_index": retrieval.build_case_index,
+    "ingest_flow_stream": streams.ingest_flow_stream,
+    "raw_message_tap": streams.raw_message_tap,
+    "stream_rule_hits": streams.stream_rule_hits,
+    "encode_flow_messages": streams.encode_flow_messages,
 }
 
 # The jobs timed as the headline set.
