@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import detection, drift, evaluation, executables, flows, retrieval, streams
+from tidewatch.plans import (detection, drift, evaluation, executables, explain, flows, models,
+                             retrieval, streams)
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -65,7 +66,20 @@ JOBS = {
     "raw_message_tap": streams.raw_message_tap,
     "stream_rule_hits": streams.stream_rule_hits,
     "encode_flow_messages": streams.encode_flow_messages,
+    "train_flow_model": models.train_flow_model,
+    "score_flows": models.score_flows,
+    "feature_importance": models.feature_importance,
+    "platt_calibrated_scores": models.platt_calibrated_scores,
+    "train_pe_model": models.train_pe_model,
+    "shap_contributions": explain.shap_contributions,
+    "top_shap_features": explain.top_shap_features,
+    "describe_query_text": explain.describe_query_text,
+    "detect_flows": explain.detect_flows,
+    "detect_pe": explain.detect_pe,
 }
 
 # The jobs timed as the headline set.
-BENCH_JOBS = [name for name in JOBS]
+MODEL_JOBS = {"train_flow_model", "score_flows", "feature_importance", "platt_calibrated_scores",
+              "train_pe_model", "shap_contributions", "top_shap_features", "describe_query_text",
+              "detect_flows", "detect_pe"}
+BENCH_JOBS = [name for name in JOBS if name not in MODEL_JOBS]
