@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import (detection, drift, evaluation, executables, explain, flows, models,
-                             retrieval, streams)
+from tidewatch.plans import (classifiers, detection, drift, evaluation, executables, explain, flows,
+                             models, retrieval, streams)
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -76,10 +76,13 @@ JOBS = {
     "describe_query_text": explain.describe_query_text,
     "detect_flows": explain.detect_flows,
     "detect_pe": explain.detect_pe,
+    "knn_pe_classifier": classifiers.knn_pe_classifier,
+    "permutation_importance": classifiers.permutation_importance,
+    "compare_pe_classifiers": classifiers.compare_pe_classifiers,
 }
 
 # The jobs timed as the headline set.
 MODEL_JOBS = {"train_flow_model", "score_flows", "feature_importance", "platt_calibrated_scores",
               "train_pe_model", "shap_contributions", "top_shap_features", "describe_query_text",
-              "detect_flows", "detect_pe"}
+              "detect_flows", "detect_pe", "permutation_importance", "compare_pe_classifiers"}
 BENCH_JOBS = [name for name in JOBS if name not in MODEL_JOBS]
