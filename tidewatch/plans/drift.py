@@ -25,8 +25,8 @@ def lake_windows(lake: DataFrame, window: str = WINDOW) -> DataFrame:
     return lake.select(window).distinct()
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    lake = read_table(spark, data_dir, "flow_lake")
+def _inputs(spark: SparkSession, data_dir: str, lake: DataFrame | None = None):
+    lake = read_table(spark, data_dir, "flow_lake") if lake is None else lake
     profile = read_table(spark, data_dir, "flow_profile")
     return lake, profile, current_values(lake)
 
@@ -55,8 +55,8 @@ def drift_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.drift_votes(current, profile, lake_windows(lake), WINDOW)
 
 
-def _drift_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake, profile, current = _inputs(spark, data_dir)
+def _drift_score(spark: SparkSession, data_dir: str, lake: DataFrame | None = None) -> DataFrame:
+    lake, profile, current = _inputs(spark, data_dir, lake)
     windows = lake_windows(lake)
     return D.drift_score(D.drift_votes(current, profile, windows, WINDOW), windows, WINDOW)
 
@@ -85,11 +85,14 @@ def archived_target(versions: DataFrame):
             .agg(F.max("version").alias("target")))
 
 
-def health_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, whether to advise rolling the production flow model back, and why."""
+def health_verdict(spark: SparkSession, data_dir: str, lake: DataFrame | None = None) -> DataFrame:
+    """Per day, whether to advise rolling the production flow model back, and why.
+
+    ``lake`` restricts the days (and the drift data) to a slice of the flow lake.
+    """
     versions = read_table(spark, data_dir, "model_versions")
     errors = daily_error_rates(spark, data_dir, versions)
-    verdict = D.health_verdict(errors, _drift_score(spark, data_dir), WINDOW, F.lit(None))
+    verdict = D.health_verdict(errors, _drift_score(spark, data_dir, lake), WINDOW, F.lit(None))
     return (verdict.drop("target").crossJoin(F.broadcast(archived_target(versions)))
             .select(WINDOW, "error_rate", "drift", "rollback", "reason",
                     F.col("target").cast("int").alias("target")))

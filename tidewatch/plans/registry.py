@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tidewatch.plans import (classifiers, detection, drift, evaluation, executables, explain, flows,
-                             models, retrieval, streams)
+                             models, monitoring, retrieval, streams)
 
 JOBS = {
     "builtin_rule_hits": detection.builtin_rule_hits,
@@ -79,10 +79,14 @@ JOBS = {
     "knn_pe_classifier": classifiers.knn_pe_classifier,
     "permutation_importance": classifiers.permutation_importance,
     "compare_pe_classifiers": classifiers.compare_pe_classifiers,
+    "monitor_stream": monitoring.monitor_stream,
+    "detect_flow_stream": monitoring.detect_flow_stream,
+    "retrain_on_closed_hour": monitoring.retrain_on_closed_hour,
 }
 
 # The jobs timed as the headline set.
 MODEL_JOBS = {"train_flow_model", "score_flows", "feature_importance", "platt_calibrated_scores",
               "train_pe_model", "shap_contributions", "top_shap_features", "describe_query_text",
-              "detect_flows", "detect_pe", "permutation_importance", "compare_pe_classifiers"}
+              "detect_flows", "detect_pe", "permutation_importance", "compare_pe_classifiers", "knn_pe_classifier",
+              "detect_flow_stream", "retrain_on_closed_hour"}
 BENCH_JOBS = [name for name in JOBS if name not in MODEL_JOBS]
