@@ -25,11 +25,12 @@ def test_planted_shift(spark, shift, rel, d, psi, votes):
     profile, current, windows = _inputs(spark, shift)
     m = D.mean_drift(current, profile, "date").first()
     assert m.rel_change == pytest.approx(rel, abs=1e-6)
-    k = D.ks_drift(current, profile, "date").first()
+    wide = current.select("date", F.col("value").alias("x"))
+    k = D.ks_drift(wide, D.profile_sample_map(profile), ["x"], "date", profile=profile).first()
     assert k.d == pytest.approx(d, abs=1e-12)
     p = D.psi_drift(current, profile, windows, "date").first()
     assert p.psi == pytest.approx(psi, abs=1e-6)
-    v = D.drift_votes(current, profile, windows, "date").first()
+    v = D.drift_votes(current, wide, ["x"], profile, windows, "date").first()
     assert v.votes == votes
 
 
@@ -38,10 +39,11 @@ def test_small_samples_are_not_tested(spark):
                                     "feature string, mean double, sample array<double>")
     current = spark.createDataFrame([(dt.date(2024, 1, 1), "x", float(v)) for v in range(49)],
                                     "date date, feature string, value double")
-    k = D.ks_drift(current, profile, "date").first()
+    wide = current.select("date", F.col("value").alias("x"))
+    k = D.ks_drift(wide, D.profile_sample_map(profile), ["x"], "date", profile=profile).first()
     assert (k.d, k.p_value, k.drifted) == (None, 1.0, False)
     windows = current.select("date").distinct()
-    assert D.drift_votes(current, profile, windows, "date").count() == 0
+    assert D.drift_votes(current, wide, ["x"], profile, windows, "date").count() == 0
 
 
 def test_score_two_of_five_is_not_drift(spark):

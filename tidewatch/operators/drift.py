@@ -1,12 +1,12 @@
 """Drift of current feature values against a training profile, and model-health verdicts.
 
-Current data is long-form ``(window, feature, value)``: one job covers every feature of every
-window (a landing date, an hour, or any other key). The profile is ``(feature, mean, sample)``
+Current data is long-form ``(window, feature, value)`` (and, for KS, the same rows in wide form):
+one job covers every feature of every window (a landing date, an hour, or any other key). The profile is ``(feature, mean, sample)``
 with at most a thousand sample values per feature; it is exploded and joined, never collected.
 
 - mean: ``|m_train - m_now| / (|m_train| + 1e-8) > 0.2``;
-- KS: two-sample Kolmogorov-Smirnov from running counts over the merged distinct values, with the
-  asymptotic Kolmogorov p-value, ``p < 0.05``; fewer than 10 values on a side gives (null, 1.0);
+- KS: two-sample Kolmogorov-Smirnov from counts of current values below and at each sample point,
+  with the asymptotic Kolmogorov p-value, ``p < 0.05``; fewer than 10 values on a side gives (null, 1.0);
 - PSI: ten equal-width bins spanning the profile sample, ``psi > 0.2``; values out of range are
   dropped and counted;
 - votes: a feature with at least 50 current values drifts when two of the three tests agree;
@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.ordering import running_sums
 
 EPS = 1e-8
 
@@ -31,7 +33,10 @@ def _finite(c: Column) -> Column:
 
 def mean_drift(current: DataFrame, profile: DataFrame, window: str,
                threshold: float = 0.2) -> DataFrame:
-    """Relative change of the current mean against the finite training mean."""
+    """Relative change of the current mean against the finite training mean.
+
+    Reads the row-level values: an average needs only a partial (sum, count) per group.
+    """
     means = current.groupBy(window, "feature").agg(F.avg("value").alias("current_mean"))
     prof = profile.where(_finite(F.col("mean"))).select("feature", F.col("mean").alias("m"))
     rel = F.abs(F.col("m") - F.col("current_mean")) / (F.abs(F.col("m")) + F.lit(EPS))
@@ -64,31 +69,101 @@ def profile_samples(profile: DataFrame) -> DataFrame:
     return profile.select("feature", F.explode("sample").alias("value"))
 
 
-def ks_drift(current: DataFrame, profile: DataFrame, window: str, alpha: float = 0.05,
-             min_values: int = 10) -> DataFrame:
-    """Two-sample KS statistic and p-value per (window, feature) with current values."""
-    cur = current.groupBy(window, "feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    m = cur.groupBy(window, "feature").agg(F.sum("c").alias("m"))
-    base = profile_samples(profile).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("b"))
-    n = base.groupBy("feature").agg(F.sum("b").alias("n"))
-    # The baseline is at most ~1,000 distinct values per feature; it is repeated for each window.
-    windows = m.select(window, "feature")
-    base_w = windows.join(F.broadcast(base), "feature")
-    merged = (cur.withColumn("b", F.lit(0)).unionByName(base_w.withColumn("c", F.lit(0)))
-              .groupBy(window, "feature", "value").agg(F.sum("c").alias("c"), F.sum("b").alias("b")))
-    cum = running_sums(merged, [window, "feature"], "value", ["c", "b"])
-    stats = (cum.join(m, [window, "feature"]).join(F.broadcast(n), "feature", "left")
-             .groupBy(window, "feature", "m", "n")
-             .agg(F.max(F.abs(F.col("cum_b") / F.col("n") - F.col("cum_c") / F.col("m"))).alias("d")))
-    small = F.coalesce(F.col("n"), F.lit(0)) < min_values
-    small = small | (F.col("m") < min_values)
-    d = F.when(small, F.lit(None).cast("double")).otherwise(F.col("d"))
+@dataclass
+class SamplePoints:
+    """A feature's profile sample as sorted distinct points with their multiplicities."""
+    points: list[float]
+    counts: list[int]
+
+    @property
+    def n(self) -> int:
+        return sum(self.counts)
+
+
+def profile_sample_map(profile: DataFrame) -> dict[str, SamplePoints]:
+    """Per feature, its sample (at most ~1,000 values: model-sized) as points and counts."""
+    out = {}
+    for r in profile.select("feature", "sample").collect():
+        vals = [float(v) for v in (r["sample"] or []) if v is not None and math.isfinite(v)]
+        pts = sorted(set(vals))
+        mult = {}
+        for v in vals:
+            mult[v] = mult.get(v, 0) + 1
+        out[r["feature"]] = SamplePoints(pts, [mult[v] for v in pts])
+    return out
+
+
+def sample_points(profile: DataFrame) -> DataFrame:
+    """(feature, bucket, point, b): each sorted distinct finite sample value, numbered from 1,
+    with its multiplicity; bucket 0 (below the first point) has b = 0 and no point."""
+    vals = profile.select("feature", F.explode("sample").alias("v")).where(
+        F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))))
+    mult = vals.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("b"))
+    w = Window.partitionBy("feature").orderBy("v")
+    numbered = mult.select("feature", F.row_number().over(w).alias("bucket"), F.col("v").alias("point"), "b")
+    zero = profile.select("feature", F.lit(0).alias("bucket"), F.lit(None).cast("double").alias("point"),
+                          F.lit(0).cast("long").alias("b"))
+    return numbered.unionByName(zero.join(numbered.select("feature").distinct(), "feature"))
+
+
+def ks_drift(wide: DataFrame, samples: dict[str, SamplePoints], features: list[str], window: str,
+             alpha: float = 0.05, min_values: int = 10, profile: DataFrame | None = None) -> DataFrame:
+    """Two-sample KS statistic and p-value per (window, feature) with current values.
+
+    Between two consecutive sample points the baseline ECDF is flat, so the largest gap lies at
+    the sample points themselves, from the number of current values below and at each point.
+    Each value is placed among its feature's sorted sample points by MLlib's ``Bucketizer`` (a
+    binary search in the JVM) on the wide rows; only (window, feature, point) counts, at most
+    ~1,000 per window and feature, are shuffled and scanned in order. ``samples`` (the profile's
+    points, collected) sets the splits; ``profile`` gives the same points as a table.
+    """
+    spark = wide.sparkSession
+    inf = float("inf")
+    usable = [f for f in features if f in samples and samples[f].points]
+    feats_in_profile = [f for f in features if f in samples]
+    present = F.array(*[F.when(F.col(f).isNotNull(), F.lit(f)) for f in feats_in_profile])
+    m = (wide.select(window, F.explode(F.array_compact(present)).alias("feature"))
+         .groupBy(window, "feature").agg(F.count(F.lit(1)).alias("m")))
+    sizes = spark.createDataFrame([(f, samples[f].n) for f in feats_in_profile], "feature string, n long")
+    if usable and profile is not None:
+        # Bucket j holds values in [s_j, s_j+1) with s_0 = -inf: bucket i >= 1 starts at point i.
+        nan = F.lit(float("nan"))
+        prepared = wide.select(window, *[F.coalesce(F.col(f).cast("double"), nan).alias(f) for f in usable])
+        buck = Bucketizer(splitsArray=[[-inf] + samples[f].points + [inf] for f in usable],
+                          inputCols=usable, outputCols=[f"_b_{i}" for i in range(len(usable))],
+                          handleInvalid="keep")
+        placed = buck.transform(prepared)
+        items = [F.when(~F.isnan(F.col(f)), F.struct(F.lit(f).alias("feature"),
+                                                     F.col(f"_b_{i}").cast("int").alias("bucket"),
+                                                     F.col(f).alias("value")))
+                 for i, f in enumerate(usable)]
+        long = placed.select(window, F.explode(F.array_compact(F.array(*items))).alias("p")).select(window, "p.*")
+        points = sample_points(profile)
+        per_point = (long.join(F.broadcast(points.select("feature", "bucket", "point")), ["feature", "bucket"])
+                     .groupBy(window, "feature", "bucket")
+                     .agg(F.count(F.lit(1)).alias("in_bucket"),
+                          F.count_if(F.col("value") == F.col("point")).alias("at")))
+        grid = m.select(window, "feature").join(F.broadcast(points.select("feature", "bucket", "b")), "feature")
+        joined = grid.join(per_point, [window, "feature", "bucket"], "left").fillna(0, ["in_bucket", "at"])
+        w = (Window.partitionBy(window, "feature").orderBy("bucket")
+             .rowsBetween(Window.unboundedPreceding, -1))
+        below = F.coalesce(F.sum("in_bucket").over(w), F.lit(0))
+        base_below = F.coalesce(F.sum("b").over(w), F.lit(0))
+        gaps = (joined.withColumn("lt", below).withColumn("b_lt", base_below)
+                .where(F.col("bucket") >= 1)
+                .join(m, [window, "feature"]).join(F.broadcast(sizes), "feature")
+                .select(window, "feature",
+                        F.greatest(
+                            F.abs((F.col("b_lt") + F.col("b")) / F.col("n") - (F.col("lt") + F.col("at")) / F.col("m")),
+                            F.abs(F.col("b_lt") / F.col("n") - F.col("lt") / F.col("m"))).alias("gap")))
+        stats = gaps.groupBy(window, "feature").agg(F.max("gap").alias("d"))
+    else:
+        stats = m.select(window, "feature", F.lit(None).cast("double").alias("d")).limit(0)
+    out = m.join(F.broadcast(sizes), "feature", "left").join(stats, [window, "feature"], "left")
+    small = (F.coalesce(F.col("n"), F.lit(0)) < min_values) | (F.col("m") < min_values)
+    d = F.when(small, F.lit(None).cast("double")).otherwise(F.coalesce(F.col("d"), F.lit(0.0)))
     lam = d * F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
     p = F.when(small, F.lit(1.0)).otherwise(ks_pvalue(lam))
-    # Windows whose feature has no profile sample at all still report (null, 1.0).
-    features = profile.select("feature")
-    out = (m.join(F.broadcast(features), "feature").join(F.broadcast(n), "feature", "left")
-           .join(stats.select(window, "feature", "d"), [window, "feature"], "left"))
     return out.select(window, "feature", d.alias("d"), p.alias("p_value"),
                       (p < F.lit(alpha)).alias("drifted"))
 
@@ -143,14 +218,19 @@ def psi_drift(current: DataFrame, profile: DataFrame, windows: DataFrame, window
                          (psi > F.lit(threshold)).alias("drifted"))
 
 
-def drift_votes(current: DataFrame, profile: DataFrame, windows: DataFrame, window: str,
-                min_values: int = 50) -> DataFrame:
-    """Per evaluated (window, feature): number of agreeing tests and the 2-of-3 verdict."""
-    counts = current.groupBy(window, "feature").agg(F.count(F.lit(1)).alias("n"))
-    evaluated = counts.where(F.col("n") >= min_values).select(window, "feature")
+def drift_votes(current: DataFrame, wide: DataFrame, features: list[str], profile: DataFrame,
+                windows: DataFrame, window: str, min_values: int = 50) -> DataFrame:
+    """Per evaluated (window, feature): number of agreeing tests and the 2-of-3 verdict.
+
+    ``current`` is the long form of ``wide`` (one row per window, feature and non-null value).
+    """
+    sizes = current.groupBy(window, "feature").agg(F.count(F.lit(1)).alias("n"))
+    evaluated = sizes.where(F.col("n") >= min_values).select(window, "feature")
+    samples = profile_sample_map(profile)
     flags = [
         mean_drift(current, profile, window).select(window, "feature", F.col("drifted").alias("f_mean")),
-        ks_drift(current, profile, window).select(window, "feature", F.col("drifted").alias("f_ks")),
+        ks_drift(wide, samples, features, window, profile=profile).select(
+            window, "feature", F.col("drifted").alias("f_ks")),
         psi_drift(current, profile, windows, window).select(window, "feature",
                                                             F.col("drifted").alias("f_psi")),
     ]

@@ -9,16 +9,21 @@ from tidewatch.functions.schema import MODEL_FEATURES
 from tidewatch.operators import drift as D
 from tidewatch.operators import evaluation as E
 from tidewatch.operators import features as FT
+from tidewatch.operators.partitioning import spread_narrow
 from tidewatch.plans.common import FLOW_MODEL, version_thresholds
 from tidewatch.sources.tables import read_table
 
 WINDOW = "date"
 
 
+def current_wide(lake: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Parsed lake rows as (window, 48 finite features), derived features included."""
+    return FT.model_features(spread_narrow(lake.where(F.col("flow_id").isNotNull())), keep=[window])
+
+
 def current_values(lake: DataFrame, window: str = WINDOW) -> DataFrame:
     """(window, feature, value) of parsed lake rows: finite values, derived features included."""
-    feats = FT.model_features(lake.where(F.col("flow_id").isNotNull()), keep=[window])
-    return FT.to_long(feats, MODEL_FEATURES, keep=[window])
+    return FT.to_long(current_wide(lake, window), MODEL_FEATURES, keep=[window])
 
 
 def lake_windows(lake: DataFrame, window: str = WINDOW) -> DataFrame:
@@ -39,8 +44,9 @@ def mean_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feature, the two-sample KS test of current values against the profile sample."""
-    _, profile, current = _inputs(spark, data_dir)
-    return D.ks_drift(current, profile, WINDOW)
+    lake, profile, _ = _inputs(spark, data_dir)
+    return D.ks_drift(current_wide(lake), D.profile_sample_map(profile), MODEL_FEATURES, WINDOW,
+                      profile=profile)
 
 
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +58,14 @@ def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feature with at least 50 values, the 2-of-3 vote of the drift tests."""
     lake, profile, current = _inputs(spark, data_dir)
-    return D.drift_votes(current, profile, lake_windows(lake), WINDOW)
+    return D.drift_votes(current, current_wide(lake), MODEL_FEATURES, profile, lake_windows(lake), WINDOW)
 
 
 def _drift_score(spark: SparkSession, data_dir: str, lake: DataFrame | None = None) -> DataFrame:
     lake, profile, current = _inputs(spark, data_dir, lake)
     windows = lake_windows(lake)
-    return D.drift_score(D.drift_votes(current, profile, windows, WINDOW), windows, WINDOW)
+    votes = D.drift_votes(current, current_wide(lake), MODEL_FEATURES, profile, windows, WINDOW)
+    return D.drift_score(votes, windows, WINDOW)
 
 
 def drift_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tidewatch.functions.schema import MODEL_FEATURES
 from tidewatch.operators import features as FT
 from tidewatch.operators import profiling as PR
 from tidewatch.operators import sampling as S
+from tidewatch.operators.partitioning import spread_narrow
 from tidewatch.plans.common import labelled_flows, landed_flows
 from tidewatch.sources import lake as L
 from tidewatch.sources.tables import read_table
@@ -45,7 +46,7 @@ def derive_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_flow_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of each model feature over labelled landed flows and how many gaps it fills."""
-    feats = FT.model_features(labelled_flows(spark, data_dir))
+    feats = FT.model_features(spread_narrow(labelled_flows(spark, data_dir)))
     long = FT.to_long(feats, MODEL_FEATURES)
     medians = FT.exact_median(long, ["feature"])
     present = long.groupBy("feature").agg(F.count(F.lit(1)).alias("present"))
@@ -73,7 +74,8 @@ def serving_feature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and first 1,000 values in landing order of each model feature: the drift baseline."""
-    feats = FT.model_features(labelled_flows(spark, data_dir), keep=["processing_time", "flow_id"])
+    feats = FT.model_features(spread_narrow(labelled_flows(spark, data_dir)),
+                              keep=["processing_time", "flow_id"])
     return FT.training_profile(feats, ["processing_time", "flow_id"])
 
 
