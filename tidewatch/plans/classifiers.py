@@ -135,19 +135,19 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
                 .agg(F.avg(((F.col("s") > meta.threshold).cast("int") == F.col("label")).cast("double")))
                 .first()[0])
     pos = file_positions(test, "source_file", "line_no").select(*PE.KEY, "position")
-    reps = spark.range(repeats).select(F.col("id").cast("int").alias("rep"))
+    rep = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep")
     # Each repeat orders the rows by a seeded hash of their key; the row at hash rank r
     # donates its values to the row at file position r: an equi-join, no pairs.
-    keyed = test.crossJoin(F.broadcast(reps)).withColumn(
+    keyed = test.select("*", rep).withColumn(
         "_h", portable_hash(F.concat_ws(":", "source_file", F.col("line_no").cast("string"),
                                         F.col("rep").cast("string")), SEED))
     donors = row_positions(keyed, ["rep"], ["_h", "source_file", "line_no"], "_h")
     donors = donors.select("rep", F.col("position").alias("_rank"),
                            *[F.col(n).alias(f"d_{n}") for n in names])
-    target = test.join(pos, PE.KEY).crossJoin(F.broadcast(reps))
+    target = test.join(pos, PE.KEY).select("*", rep)
     paired = target.join(donors, (target.rep == donors.rep) & (target.position == donors._rank)).drop(donors.rep)
-    feats = spark.createDataFrame([(n,) for n in names], "feature string")
-    permuted = paired.crossJoin(F.broadcast(feats)).select(
+    feature = F.explode(F.array(*[F.lit(n) for n in names])).alias("feature")
+    permuted = paired.select("*", feature).select(
         "rep", "feature", "label",
         *[F.when(F.col("feature") == n, F.col(f"d_{n}")).otherwise(F.col(n)).alias(n) for n in names])
     scored = M.tree_score(model, permuted, out="s")

@@ -149,18 +149,19 @@ def pe_density_by_class(spark: SparkSession, data_dir: str, points: int = 100) -
     cls = xs.groupBy("label").agg(F.count(F.lit(1)).alias("nc"), F.stddev_samp("x").alias("sc"))
     cls = cls.where((F.col("nc") >= 2) & (F.col("sc") > 0)).withColumn(
         "h", F.col("sc") * F.pow(F.col("nc").cast("double"), F.lit(-0.2)))
-    grid = spark.range(points).select(F.col("id").cast("int").alias("grid_index"))
     step = (F.col("mx") - F.col("mn")) / F.lit(float(points - 1))
-    gx = F.when(F.col("grid_index") == points - 1, F.col("mx")).otherwise(
+    # Each value contributes to every point of the fixed grid: explode the grid indices per row
+    # (a bounded expansion by the grid size) and sum the kernels per (class, grid point).
+    idx = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
+    expanded = (xs.join(F.broadcast(cls), "label").crossJoin(F.broadcast(rng))
+                .select("label", "x", "nc", "h", "n", "mn", "mx", idx))
+    g = F.when(F.col("grid_index") == points - 1, F.col("mx")).otherwise(
         F.col("mn") + F.col("grid_index") * step)
-    grid = grid.crossJoin(F.broadcast(rng)).withColumn("g", gx)
-    # Every value meets the fixed 100-point grid (a broadcast of 100 rows); the kernel sum is a
-    # partial/final aggregation per (class, grid point).
-    u = (F.col("g") - F.col("x")) / F.col("h")
+    u = (g - F.col("x")) / F.col("h")
     phi = F.exp(F.lit(-0.5) * u * u) / F.lit(math.sqrt(2 * math.pi))
-    dens = (xs.join(F.broadcast(cls), "label").crossJoin(F.broadcast(grid))
+    dens = (expanded.withColumn("g", g).withColumn("phi", phi)
             .groupBy("label", "grid_index", "g", "nc", "h", "n")
-            .agg(F.sum(phi).alias("k")))
+            .agg(F.sum("phi").alias("k")))
     return dens.select("label", "grid_index", F.col("g").alias("x"),
                        (F.col("nc") / F.col("n") / (F.col("nc") * F.col("h")) * F.col("k")).alias("density"))
 
