@@ -89,3 +89,21 @@ def daily_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_decide(spark, data_dir)
             .groupBy(F.col("first_date").alias("date"), "source", "decision")
             .agg(F.count(F.lit(1)).alias("flows")))
+
+
+def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day and enabled rule: how many landed flows it matched and their share of
+    the day's landed flows, to find noisy or silent rules. Rules matching nothing that day are
+    listed with zero."""
+    rules = R.load_rules(read_table(spark, data_dir, "detection_rules"))
+    flows = landed_flows(spark, data_dir)
+    hits = (R.match_rules(flows, rules)
+            .select("date", F.explode("matched_rules").alias("rule"))
+            .groupBy("date", "rule").agg(F.count(F.lit(1)).alias("hits")))
+    days = flows.groupBy("date").agg(F.count(F.lit(1)).alias("flows"))
+    names = spark.createDataFrame([(r.name,) for r in R.enabled_rules(rules)], "rule string")
+    # One row per day times one row per enabled rule (configuration-sized).
+    grid = days.crossJoin(F.broadcast(names))
+    return (grid.join(hits, ["date", "rule"], "left")
+            .select("date", "rule", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
+                    "flows", (F.coalesce("hits", F.lit(0)) / F.col("flows")).alias("share")))

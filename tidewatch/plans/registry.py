@@ -11,6 +11,7 @@ JOBS = {
     "rule_verdict_counts": detection.rule_verdict_counts,
     "decide_logged_flows": detection.decide_logged_flows,
     "daily_detection_summary": detection.daily_detection_summary,
+    "rule_hit_rates": detection.rule_hit_rates,
     "precision_recall_curve": evaluation.precision_recall_curve,
     "best_threshold": evaluation.best_threshold,
     "confusion_by_version": evaluation.confusion_by_version,
