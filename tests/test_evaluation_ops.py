@@ -70,3 +70,13 @@ def test_results_survive_repartition(spark):
     many = sorted(E.precision_recall_curve(scored.repartition(5), ["g"]).collect())
     assert one == many
     assert F is not None
+
+
+def test_gate_reasons_in_order():
+    reasons = E.gate_reasons(0.9, 0.6, 0.6, champion=(0.95, 0.9))
+    assert reasons == ["Recall too low: 0.9000 < 0.95", "Precision too low: 0.6000 < 0.70",
+                       "Latency too high: 0.6000 > 0.5", "Recall worse than production: 0.9000 < 0.9500",
+                       "Precision dropped too much: 0.6000 < 0.9000"]
+    assert E.gate_reasons(0.99, 0.8) == []
+    assert E.gate_reasons(None, None, None, champion=(None, None)) == [
+        "Recall too low: 0.0000 < 0.95", "Precision too low: 0.0000 < 0.70"]
