@@ -12,90 +12,128 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.corpus import word_count
+from tidewatch.llm.corpus import kept_table, word_count
 
 BLOCK_WORDS = 4096
 MAX_REPEATS = 3
-#: Rows of one source that are added up in one task.
-SUMMED_TOGETHER = 50_000
+#: Rows of one source that are ordered in one task.
+SHARE_ROWS = 50_000
 
 
-def _running(df: DataFrame, groups: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+def _running(df: DataFrame, group: str, order: list[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before it in its group.
 
-    ``order`` starts with a share number. Shares are summed first, so no task sees a whole group.
+    ``_share`` must rise with ``order``. Shares are summed first, so no task sees a whole group.
     """
-    before = Window.partitionBy(*groups).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (df.groupBy(*groups, order[0]).agg(F.sum(value).alias("_sum"))
-              .select(*groups, order[0], F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
-    within = Window.partitionBy(*groups, order[0]).orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(group).orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (df.groupBy(group, "_share").agg(F.sum(value).alias("_sum"))
+              .select(group, "_share", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
+    within = Window.partitionBy(group, "_share").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = df.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
-    return (inside.join(starts, [*groups, order[0]])
-            .withColumn(name, F.col("_within") + F.col("_before")).drop("_within", "_before"))
+    return (inside.join(starts, [group, "_share"])
+            .withColumn(name, F.col("_within") + F.col("_before")).drop("_within", "_before", "_share"))
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Add to ``_source``, ``source_size`` the ``target`` in words.
+    """Add to ``source`` and ``source_size`` (one row per source) the ``target`` in words.
 
     Sources in order (null last) weigh 1, 2, 3 and again from 1, and share all words by weight. No target
     is above ``max_repeats`` times its source's size; what is over goes to the others by weight. Sources
-    reach that limit in order of size per weight, so running sums in this order show who does.
+    reach that limit in order of size per weight, so running sums in this order show which do.
+    The result also has ``source_no``, the source's place in the order, from 0.
     """
-    # One row per source, not per document.
-    by_name = Window.orderBy(F.col("_source").isNull(), "_source")
-    weighed = sizes.withColumn("_weight", (F.row_number().over(by_name) - 1) % 3 + 1)
-    limit, fill = F.col("source_size") * max_repeats, F.col("source_size") / F.col("_weight")
-    order = Window.orderBy(fill, F.col("_source").isNull(), "_source")
-    everything = Window.partitionBy()
-    filled = weighed.withColumns({
-        "_words": F.sum("source_size").over(everything),
-        "_taken": F.coalesce(F.sum(limit).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        "_left": F.sum("_weight").over(order.rowsBetween(0, Window.unboundedFollowing)),
-    })
+    by_name = Window.orderBy(F.col("source").isNull(), "source")
+    weight, limit = F.col("source_no") % 3 + 1, F.col("source_size") * max_repeats
+    fill = F.col("source_size") / weight
+    order, everything = Window.orderBy(fill, "source_no"), Window.partitionBy()
     # Words for each unit of weight, if all sources before this one stop at their limit.
-    filled = filled.withColumn("_each", (F.col("_words") - F.col("_taken")) / F.col("_left"))
-    free = F.col("_each") * F.col("_weight") < limit
-    each = F.min(F.when(free, F.struct(fill.alias("fill"), F.col("_each")))).over(everything)["_each"]
-    return filled.select("_source", "source_size",
-                         F.least(limit.cast("double"), F.coalesce(each * F.col("_weight"), limit)).alias("target"))
-
-
-def _turned_bits(number: Column, bits: int) -> Column:
+    each = ((F.sum("source_size").over(everything)
+             - F.coalesce(F.sum(limit).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            / F.sum(weight).over(order.rowsBetween(0, Window.unboundedFollowing)))
+    shared = (sizes.withColumn("source_no", F.row_number().over(by_name) - 1)
+              .withColumns({"_fill": fill, "_each": each})
+              .withColumn("_free", F.min(F.when(F.col("_each") * weight <= limit, F.struct("_fill", "source_no", "_each")))
+                          .over(everything)["_each"]))
+    return shared.select("source", "source_no", "source_size",
+                         F.least(limit.cast("double"), F.col("_free") * weight).alias("target"))
+
+
+def _turned(number: Column, bits: int) -> Column:
     """The number whose ``bits`` binary digits are those of ``number`` in reverse."""
     return F.conv(F.reverse(F.lpad(F.bin(number), bits, "0")), 2, 10).cast("long")
 
 
 def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The slots of the mix: ``slot``, ``_source``, ``_pass``, ``_block`` and ``_words`` to take of that block.
+    """The slots of the mix: ``slot``, ``source_no``, ``pass``, ``block`` and ``words`` to take of that block.
 
-    ``sources`` has ``_source``, ``source_size`` and ``target``. A source needs one slot for each block up
-    to its target. The numbers of slots of all sources lie one after another, and a slot's point picks
-    the source in whose range it falls. Over a power of two, points are the numbers from 0 in the order of
-    their reversed digits, so each source gets just the slots it needs; points beyond the ranges are left out.
+    A source needs one slot for each block up to its target; the last takes only what is missing. Over
+    a power of two, the van der Corput points are all numbers from 0, in the order of their reversed
+    binary digits. The sources' needs lie one after another on them, so that each source gets just its slots;
+    slots whose point lies beyond the last source are left out.
     """
     size, quota = F.col("source_size"), F.round("target").cast("long")
     blocks = F.ceil(size / block_words)
-    after = Window.orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    needs = (sources.where(size > 0)
-             .withColumns({"_key": F.struct(F.col("_source").isNull(), F.col("_source")), "_quota": quota, "_blocks": blocks})
-             .withColumn("_slots", F.floor(F.col("_quota") / size) * blocks + F.ceil(F.col("_quota") % size / block_words))
-             .withColumn("_from", F.coalesce(F.sum("_slots").over(after), F.lit(0))))
-    total = needs.agg(F.sum("_slots")).first()[0] or 0
-    bits = max(1, int(total - 1).bit_length()) if total else 1
-    # Each source lists the points in its own range; the slot of a point is the point's reverse.
-    slots = needs.where(F.col("_slots") > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), (F.col("_slots") - 1).cast("long"), F.lit(SUMMED_TOGETHER).cast("long"))))
-    slots = slots.repartition("_source", "_chunk").withColumn("_at", F.explode(F.sequence("_chunk", F.least(F.col("_chunk") + SUMMED_TOGETHER, F.col("_slots")) - 1)))
-    slots = slots.withColumn("slot", _turned_bits(F.col("_from") + F.col("_at"), bits))
-    # Rank a source's slots as they come in the mix, to take its blocks in their order.
-    share = F.shiftright("slot", max(0, bits - 30)) if bits > 46 else F.floor(F.col("slot") / SUMMED_TOGETHER)
-    ranked = _running(slots.withColumn("_share", share), ["_from"], ["_share", "slot"], F.lit(1), "_rank")
-    taken = F.floor(F.col("_rank") / F.col("_blocks"))
-    start = F.col("_pass") * size + F.col("_block") * block_words
-    return (ranked.withColumns({"_pass": taken, "_block": F.col("_rank") % F.col("_blocks")})
-            .select("slot", "_source", "_pass", "_block",
-                    F.least(F.lit(block_words), size - F.col("_block") * block_words, F.col("_quota") - start).alias("_words")))
-
-
-def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS,
-                seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    pass
+    before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    needs = (sources.where(size > 0).withColumns({"_quota": quota, "_blocks": blocks})
+             .withColumn("_slots", F.floor(F.col("_quota") / size) * F.col("_blocks")
+                         + F.ceil(F.col("_quota") % size / block_words))
+             .withColumn("_from", F.coalesce(F.sum("_slots").over(before), F.lit(0))))
+    total = needs.agg(F.sum("_slots")).first()[0] or 1
+    bits = max(1, int(total - 1).bit_length())
+    # Spread the sources' ranges over the tasks before listing their points.
+    ranges = (needs.where(F.col("_slots") > 0)
+              .withColumn("_at", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slots") - 1, F.lit(SHARE_ROWS).cast("long"))))
+              .repartition("source_no", "_at"))
+    slots = (ranges.withColumn("_at", F.explode(F.sequence("_at", F.least(F.col("_at") + SHARE_ROWS, F.col("_slots")) - 1)))
+             .withColumn("slot", _turned(F.col("_from") + F.col("_at"), bits))
+             .withColumn("_share", F.floor(F.col("slot") / SHARE_ROWS)))
+    # A source's blocks come in order as its slots do.
+    rank, start = F.col("_rank"), F.col("pass") * size + F.col("block") * block_words
+    return (_running(slots, "source_no", ["slot"], F.lit(1), "_rank")
+            .withColumns({"pass": F.floor(rank / F.col("_blocks")), "block": rank % F.col("_blocks")})
+            .select("slot", "source_no", "pass", "block",
+                    F.least(F.lit(block_words), size - F.col("block") * block_words, F.col("_quota") - start)
+                    .cast("long").alias("words")))
+
+
+def mix_sources(docs: DataFrame, keys: list[str], block_words: int = BLOCK_WORDS,
+                max_repeats: int = MAX_REPEATS, seed: int = 42) -> DataFrame:
+    """What the mix takes: a row for each slot and document in it.
+
+    ``docs`` has ``source``, ``size`` (words) and the columns ``keys``, which name a document. It is read
+    several times and should be a stored table. Columns: ``keys``, ``size``, ``source``, ``source_size``,
+    ``target``, then ``slot`` and ``pass``, ``from_word`` and ``words`` (the part of the document taken there).
+    A document of which nothing is taken has one row with null ``slot`` and 0 ``words``. Rows may repeat: each
+    is a document of its own. A null source is a source. Reruns give the same mix.
+    """
+    sources = kept_table(source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")),
+                                        max_repeats), "mix-sources")
+    turn = F.xxhash64(F.lit(seed), *keys)
+    # One share per SHARE_ROWS rows of the largest source, by the top bits of the hash that shuffles it.
+    largest = docs.groupBy("source").count().agg(F.max("count")).first()[0] or 1
+    bits = max(1, (largest // SHARE_ROWS).bit_length())
+    known = docs.join(sources, docs["source"].eqNullSafe(sources["source"])).select(
+        *keys, "size", docs["source"], "source_no", "source_size", "target")
+    placed = _running(known.withColumns({"_turn": turn, "_share": F.shiftright(turn, 64 - bits)}),
+                      "source_no", ["_turn", *keys], F.col("size"), "_start")
+    first, last = F.col("_start"), F.col("_start") + F.col("size")
+    parts = placed.withColumn("block", F.explode(F.sequence(
+        F.floor(first / block_words), F.greatest(F.floor(first / block_words), F.floor((last - 1) / block_words)))))
+    begin = F.greatest(first, F.col("block") * block_words)
+    end = F.least(last, F.col("block") * block_words + F.col("words"))
+    taken = parts.join(schedule(sources, block_words), ["source_no", "block"], "left").withColumns({
+        "from_word": begin - first,
+        "words": F.when(F.col("slot").isNull(), 0).otherwise(F.greatest(F.lit(0), end - begin))})
+    return taken.select(*keys, "size", "source", "source_size", "target", "slot", "pass", "from_word", "words",
+                        first.alias("start"))
+
+
+def words_taken(docs: DataFrame, keys: list[str], **options) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``taken``: the words that the mix takes of each document.
+
+    ``docs`` has ``source``, ``text`` and the columns ``keys``; only these are returned, with ``size``.
+    """
+    sized = kept_table(docs.select(*keys, "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    return (mix_sources(sized, keys, **options)
+            .groupBy(*keys, "size", "source", "source_size", "target", "start")
+            .agg(F.sum("words").alias("taken")).drop("start"))

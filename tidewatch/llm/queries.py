@@ -4,11 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.llm.mixing import words_taken
 from tidewatch.llm.packing import pack_documents
+from tidewatch.llm.token_planes import read_token_planes, write_token_planes
 from tidewatch.llm.tokens import vocabulary_file
+from tidewatch.session import new_work_path
 from tidewatch.sources.tables import read_table
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), vocabulary_file())
+
+
+def token_plane_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in token files, as read back from the files."""
+    path = new_work_path(spark, "token-planes")
+    write_token_planes(read_table(spark, data_dir, "documents"), vocabulary_file(), path)
+    return read_token_planes(spark, path)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources to target weights takes."""
+    return words_taken(read_table(spark, data_dir, "documents"), ["doc_id"]).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
