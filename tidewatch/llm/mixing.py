@@ -23,13 +23,16 @@ SHARE_ROWS = 50_000
 def _running(df: DataFrame, group: str, order: list[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before it in its group.
 
-    ``_share`` must rise with ``order``. Shares are summed first, so no task sees a whole group.
+    ``_share`` must rise with ``order``. Shares are summed first, so no task sees a whole group. ``_place``,
+    the row's number in its share, tells apart rows that are equal otherwise.
     """
     before = Window.partitionBy(group).orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
     starts = (df.groupBy(group, "_share").agg(F.sum(value).alias("_sum"))
               .select(group, "_share", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
-    within = Window.partitionBy(group, "_share").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = df.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    ordered = Window.partitionBy(group, "_share").orderBy(*order)
+    within = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    inside = df.withColumns({"_within": F.coalesce(F.sum(value).over(within), F.lit(0)),
+                             "_place": F.row_number().over(ordered)})
     return (inside.join(starts, [group, "_share"])
             .withColumn(name, F.col("_within") + F.col("_before")).drop("_within", "_before", "_share"))
 
@@ -102,7 +105,8 @@ def mix_sources(docs: DataFrame, keys: list[str], block_words: int = BLOCK_WORDS
 
     ``docs`` has ``source``, ``size`` (words) and the columns ``keys``, which name a document. It is read
     several times and should be a stored table. Columns: ``keys``, ``size``, ``source``, ``source_size``,
-    ``target``, then ``slot`` and ``pass``, ``from_word`` and ``words`` (the part of the document taken there).
+    ``target``, then ``slot`` and ``pass``, ``from_word`` and ``words`` (the part of the document taken there),
+    and ``start`` and ``_place``, which tell equal documents apart.
     A document of which nothing is taken has one row with null ``slot`` and 0 ``words``. Rows may repeat: each
     is a document of its own. A null source is a source. Reruns give the same mix.
     """
@@ -125,7 +129,7 @@ def mix_sources(docs: DataFrame, keys: list[str], block_words: int = BLOCK_WORDS
         "from_word": begin - first,
         "words": F.when(F.col("slot").isNull(), 0).otherwise(F.greatest(F.lit(0), end - begin))})
     return taken.select(*keys, "size", "source", "source_size", "target", "slot", "pass", "from_word", "words",
-                        first.alias("start"))
+                        first.alias("start"), "_place")
 
 
 def words_taken(docs: DataFrame, keys: list[str], **options) -> DataFrame:
@@ -135,5 +139,5 @@ def words_taken(docs: DataFrame, keys: list[str], **options) -> DataFrame:
     """
     sized = kept_table(docs.select(*keys, "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     return (mix_sources(sized, keys, **options)
-            .groupBy(*keys, "size", "source", "source_size", "target", "start")
-            .agg(F.sum("words").alias("taken")).drop("start"))
+            .groupBy(*keys, "size", "source", "source_size", "target", "start", "_place")
+            .agg(F.sum("words").alias("taken")).drop("start", "_place"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.llm.mixing import words_taken
 from tidewatch.llm.packing import pack_documents
+from tidewatch.llm.simhash import hex_digits, near_duplicates
 from tidewatch.llm.token_planes import read_token_planes, write_token_planes
 from tidewatch.llm.tokens import vocabulary_file
 from tidewatch.session import new_work_path
@@ -28,3 +30,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources to target weights takes."""
     return words_taken(read_table(spark, data_dir, "documents"), ["doc_id"]).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id in its group of near copies."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).select(
+        "doc_id", hex_digits(F.col("simhash")).alias("fingerprint"), "component_id")
