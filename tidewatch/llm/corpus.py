@@ -57,3 +57,11 @@ class ArrowSink:
         arrays = [pa.array(c, type=f.type) for c, f in zip(self.columns, self.schema, strict=True)]
         self.columns, self.held = [[] for _ in self.schema], 0
         return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column (in any case of letters)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

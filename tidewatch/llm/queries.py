@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.mixing import words_taken
 from tidewatch.llm.packing import pack_documents
 from tidewatch.llm.simhash import hex_digits, near_duplicates
+from tidewatch.llm.spans import remove_repeated_spans
 from tidewatch.llm.token_planes import read_token_planes, write_token_planes
 from tidewatch.llm.tokens import vocabulary_file
 from tidewatch.session import new_work_path
@@ -36,3 +37,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its group of near copies."""
     return near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", hex_digits(F.col("simhash")).alias("fingerprint"), "component_id")
+
+
+def repeated_spans_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has too, and how many words went."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
