@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.corpus import kept_table, word_count
+from tidewatch.llm.corpus import free_name, kept_table, word_count
 
 BLOCK_WORDS = 4096
 MAX_REPEATS = 3
@@ -141,3 +141,24 @@ def words_taken(docs: DataFrame, keys: list[str], **options) -> DataFrame:
     return (mix_sources(sized, keys, **options)
             .groupBy(*keys, "size", "source", "source_size", "target", "start", "_place")
             .agg(F.sum("words").alias("taken")).drop("start", "_place"))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix has them: each row as often as the mix takes its words, rounded, up to ``max_repeats``.
+
+    Texts stay whole, so only the document at which a source's target ends is rounded. Rows without a word
+    cost the mix nothing and stay once. All columns stay as they are.
+    """
+    key, copies, copy = (free_name(docs, n) for n in ("text_key", "copies", "copy"))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    taken = words_taken(keyed, ["doc_id", key], **options)
+    # Rows that are equal in all of these share what is taken of any of them.
+    same = ["doc_id", key, "source"]
+    counts = taken.groupBy(*same).agg(F.sum(F.when(F.col("size") == 0, 1).otherwise(
+        F.round(F.col("taken") / F.greatest(F.col("size"), F.lit(1))))).cast("int").alias("_copies")).toDF(
+        "_id", "_key", "_source", copies)
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(0)))).where(F.col(copy) == 1)
+    joined = numbered.join(counts, numbered["doc_id"].eqNullSafe(counts["_id"]) & (numbered[key] == counts["_key"])
+                           & numbered["source"].eqNullSafe(counts["_source"]))
+    return (joined.where(F.col(copies) > 0)
+            .select(*(numbered[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy)).drop(copy))

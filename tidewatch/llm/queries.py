@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.language import identify_languages, train_language_model
 from tidewatch.llm.mixing import words_taken
 from tidewatch.llm.packing import pack_documents
 from tidewatch.llm.simhash import hex_digits, near_duplicates
 from tidewatch.llm.spans import remove_repeated_spans
 from tidewatch.llm.token_planes import read_token_planes, write_token_planes
 from tidewatch.llm.tokens import vocabulary_file
+from tidewatch.llm.toxicity import score_toxicity, train_toxicity_model
 from tidewatch.session import new_work_path
 from tidewatch.sources.tables import read_table
 
@@ -42,3 +44,28 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_spans_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has too, and how many words went."""
     return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _remainder(column: str, divisor: int) -> Column:
+    """A number from 0 below ``divisor`` that is fixed for an id; null for a null id."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labels of four fifths of the ids."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = (read_table(spark, data_dir, "labels").where(_remainder("doc_id", 5) != 0)
+              .groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    model = train_toxicity_model(docs.join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    known = docs.where(_remainder("doc_id", 4) != 2).select("doc_id", "text", F.col("lang").alias("label"))
+    return identify_languages(docs.select("doc_id", "text"), train_language_model(known)).select(
+        "doc_id", F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "lang_pred",
+        F.col("lang_score").alias("score"), "lang_accepted")

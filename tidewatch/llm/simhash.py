@@ -12,11 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.components import components
-from tidewatch.llm.corpus import ArrowSink, arrow_rows, kept_table
+from tidewatch.llm.corpus import ArrowSink, arrow_rows, free_name, kept_table
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -51,16 +51,17 @@ def hex_digits(simhash: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the fingerprint ``simhash`` of every row of ``docs`` (``doc_id``, ``text``)."""
-    schema = pa.schema([("doc_id", pa.int64()), ("simhash", pa.int64())])
+    """``doc_id``, ``text_key`` (a hash) and the fingerprint ``simhash`` of every row's ``text``."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("simhash", pa.int64())])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = ArrowSink(schema)
-        for doc_id, text in arrow_rows(batches, "doc_id", "text"):
-            out.add(doc_id, fingerprint(text, shingle_words))
+        for doc_id, text, key in arrow_rows(batches, "doc_id", "text", "text_key"):
+            out.add(doc_id, key, fingerprint(text, shingle_words))
         yield out.take()
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, simhash long")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+            .mapInArrow(hashed, "doc_id long, text_key long, simhash long"))
 
 
 def _distance(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
@@ -146,6 +147,8 @@ def links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Every row's ``doc_id``, ``simhash`` and ``component_id``, the smallest ``doc_id`` that it is linked to.
 
+    ``text_key`` is a hash of its text, and ``group`` is the same number throughout a group and no other.
+
     Rows are linked if their fingerprints differ in at most ``max_bits`` bits, and so are all that such
     links connect. Exact copies share a fingerprint, which is looked up once. Rows may repeat. A null
     ``doc_id`` stays and names no group, unless a group has no other. An empty table gives no rows.
@@ -159,5 +162,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     groups = (rooted.join(connected.select(F.col("root").alias("_root")).distinct(), "_root")
               .groupBy("_root").agg(F.min("_first").alias("_least")))
     named = rooted.join(groups, "_root", "left").select(
-        "simhash", F.coalesce("_least", "_first").alias("component_id"))
-    return hashed.join(named, "simhash").select("doc_id", "simhash", "component_id")
+        "simhash", F.col("_root").alias("group"), F.coalesce("_least", "_first").alias("component_id"))
+    return hashed.join(named, "simhash").select("doc_id", "text_key", "simhash", "group", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near copies: the one with the smallest ``doc_id``.
+
+    Of rows that share this ``doc_id`` too, one stays. All columns stay as they are.
+    """
+    first = (near_duplicates(docs, shingle_words, max_bits).groupBy("group")
+             .agg(F.min(F.struct("doc_id", "text_key")).alias("_first")).select("_first.*").toDF("_id", "_key"))
+    key, copy = free_name(docs, "text_key"), free_name(docs, "copy")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    kept = keyed.join(first, keyed["doc_id"].eqNullSafe(first["_id"]) & keyed[key].eqNullSafe(first["_key"]), "left_semi")
+    copies = Window.partitionBy("doc_id", key).orderBy(F.lit(0))
+    return kept.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).select(*docs.columns)

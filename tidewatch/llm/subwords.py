@@ -7,9 +7,16 @@ their n-grams, an unseen spelling still has most of a known word's vectors.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewatch.llm.corpus import ArrowSink, arrow_rows
 
 #: n-grams lie within a word, whose ends count as a character.
 SIZES = (2, 3, 4)
@@ -55,7 +62,7 @@ class SubwordModel:
 
     def of_bag(self, counts: np.ndarray) -> np.ndarray:
         weighed = counts * self.weights
-        logits = weighed @ self.scores / max(float(weighed.sum()), 1e-9) + self.bias
+        logits = (weighed @ self.scores / max(float(weighed.sum()), 1e-9) + self.bias).astype(np.float64)
         powers = np.exp(self.sharpness * (logits - logits.max()))
         return powers / powers.sum()
 
@@ -91,3 +98,55 @@ def fit(bags: np.ndarray, labels: np.ndarray, classes: list, bits: int, sizes: t
                 squares += slope * slope
                 value -= step * slope / np.sqrt(squares)
     return SubwordModel(classes, bits, sizes, vectors @ softmax, bias, weights)
+
+
+@dataclass
+class Sample:
+    """Bags and class numbers of labelled texts, and by class the share of its texts that was taken."""
+
+    bags: np.ndarray
+    labels: np.ndarray
+    classes: list
+    shares: np.ndarray
+
+    def split(self, part: float = 0.2) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers to train on and to calibrate with; rows come in no order that matters."""
+        last = int(len(self.labels) * (1 - part))
+        return np.arange(last), np.arange(last, len(self.labels))
+
+
+def sample_labelled(texts: DataFrame, per_class: int, bits: int, sizes: tuple[int, ...] = SIZES) -> Sample:
+    """About ``per_class`` texts of each class of ``texts`` (``doc_id``, ``text``, ``label``), as bags.
+
+    Rows are picked by a hash of ``doc_id``, so reruns pick the same. Only they are read in full, and only
+    their bags reach the driver: at most 4 bytes for each bucket of each text.
+    """
+    known = texts.where(F.col("text").isNotNull() & F.col("label").isNotNull() & F.col("doc_id").isNotNull())
+    counts = dict(sorted((r["label"], r["count"]) for r in known.groupBy("label").count().collect()))
+    classes = list(counts)
+    shares = np.array([min(1.0, per_class / n) for n in counts.values()])
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    picked = F.lit(False)
+    for label, share in zip(classes, shares, strict=True):
+        picked = picked | ((F.col("label") == F.lit(label)) & (place <= int(share * (2**63 - 1024))))
+    schema = pa.schema([("label", pa.int32()), ("place", pa.int64()), ("bag", pa.binary())])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {label: k for k, label in enumerate(classes)}
+        for batch in batches:
+            out = ArrowSink(schema)
+            for text, label, place in arrow_rows(iter([batch]), "text", "label", "place"):
+                counted = np.bincount(buckets(text, bits, sizes), minlength=1 << bits)
+                there = np.flatnonzero(counted)
+                own = np.stack([there, np.minimum(counted[there], 65_535)]).astype(np.uint16)
+                out.add(number[label], place, zlib.compress(own.tobytes(), 1))
+            yield out.take()
+
+    rows = (known.where(picked).select("text", "label", F.xxhash64("doc_id", "text").alias("place"))
+            .mapInArrow(pack, "label int, place long, bag binary").collect())
+    rows.sort(key=lambda r: (r["place"], r["label"]))
+    bags = np.zeros((len(rows), 1 << bits), np.float32)
+    for row, r in zip(bags, rows, strict=True):
+        there, counted = np.frombuffer(zlib.decompress(r["bag"]), np.uint16).reshape(2, -1)
+        row[there] = counted
+    return Sample(bags, np.array([r["label"] for r in rows], np.int64), classes, shares)
