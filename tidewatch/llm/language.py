@@ -44,7 +44,7 @@ def train_language_model(texts: DataFrame, per_language: int = TEXTS_PER_LANGUAG
     answer is rejected if its confidence is nearer to a guess than to the least of the right answers.
     Without labelled texts, every answer is ``und``.
     """
-    sample = sample_labelled(texts, per_language, BITS)
+    sample = sample_labelled(texts, texts.select("doc_id", "label"), per_language, BITS)
     if not len(sample.labels):
         return LanguageModel(None, 1.0)
     train, rest = sample.split()

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.extraction import extract_main_text
 from tidewatch.llm.language import identify_languages, train_language_model
 from tidewatch.llm.mixing import words_taken
 from tidewatch.llm.packing import pack_documents
+from tidewatch.llm.quality import judge_quality
 from tidewatch.llm.simhash import hex_digits, near_duplicates
 from tidewatch.llm.spans import remove_repeated_spans
 from tidewatch.llm.token_planes import read_token_planes, write_token_planes
@@ -56,7 +58,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = (read_table(spark, data_dir, "labels").where(_remainder("doc_id", 5) != 0)
               .groupBy("doc_id").agg(F.max("toxic").alias("label")))
-    model = train_toxicity_model(docs.join(labels, "doc_id"))
+    model = train_toxicity_model(docs, labels)
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
@@ -69,3 +71,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "text"), train_language_model(known)).select(
         "doc_id", F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "lang_pred",
         F.col("lang_score").alias("score"), "lang_accepted")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it keeps to what is usual in its language and source."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "unusual")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))

@@ -115,13 +115,15 @@ class Sample:
         return np.arange(last), np.arange(last, len(self.labels))
 
 
-def sample_labelled(texts: DataFrame, per_class: int, bits: int, sizes: tuple[int, ...] = SIZES) -> Sample:
-    """About ``per_class`` texts of each class of ``texts`` (``doc_id``, ``text``, ``label``), as bags.
+def sample_labelled(texts: DataFrame, labels: DataFrame, per_class: int, bits: int,
+                    sizes: tuple[int, ...] = SIZES) -> Sample:
+    """Bags of about ``per_class`` texts of each class, from ``doc_id``, ``text`` and ``doc_id``, ``label``.
 
-    Rows are picked by a hash of ``doc_id``, so reruns pick the same. Only they are read in full, and only
-    their bags reach the driver: at most 4 bytes for each bucket of each text.
+    Ids are picked by a hash, so reruns pick the same. The picked ids, of which there are ``per_class`` a
+    class at most, are sent to all tasks; only their texts are read in full, and only bags reach the
+    driver: at most 4 bytes for each bucket of each text. Null ids, texts and labels are left out.
     """
-    known = texts.where(F.col("text").isNotNull() & F.col("label").isNotNull() & F.col("doc_id").isNotNull())
+    known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
     counts = dict(sorted((r["label"], r["count"]) for r in known.groupBy("label").count().collect()))
     classes = list(counts)
     shares = np.array([min(1.0, per_class / n) for n in counts.values()])
@@ -129,6 +131,7 @@ def sample_labelled(texts: DataFrame, per_class: int, bits: int, sizes: tuple[in
     picked = F.lit(False)
     for label, share in zip(classes, shares, strict=True):
         picked = picked | ((F.col("label") == F.lit(label)) & (place <= int(share * (2**63 - 1024))))
+    chosen = known.where(picked).groupBy("doc_id").agg(F.max("label").alias("label"))
     schema = pa.schema([("label", pa.int32()), ("place", pa.int64()), ("bag", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +145,8 @@ def sample_labelled(texts: DataFrame, per_class: int, bits: int, sizes: tuple[in
                 out.add(number[label], place, zlib.compress(own.tobytes(), 1))
             yield out.take()
 
-    rows = (known.where(picked).select("text", "label", F.xxhash64("doc_id", "text").alias("place"))
+    rows = (texts.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+            .select("text", "label", F.xxhash64("doc_id", "text").alias("place"))
             .mapInArrow(pack, "label int, place long, bag binary").collect())
     rows.sort(key=lambda r: (r["place"], r["label"]))
     bags = np.zeros((len(rows), 1 << bits), np.float32)

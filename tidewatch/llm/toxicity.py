@@ -17,13 +17,15 @@ SIZES = (3, 4, 5)
 TEXTS_PER_CLASS = 2000
 
 
-def train_toxicity_model(texts: DataFrame, per_class: int = TEXTS_PER_CLASS) -> SubwordModel | None:
-    """Fit on ``texts`` (``doc_id``, ``text``, ``label`` 1 for toxic or 0); None unless both labels occur.
+def train_toxicity_model(texts: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_CLASS) -> SubwordModel | None:
+    """Fit on ``texts`` (``doc_id``, ``text``) by ``labels`` (``doc_id``, ``label`` 1 if toxic, else 0).
+
+    Gives None unless both labels occur.
 
     A few words make a text toxic, so n-grams weigh more the fewer texts have them. Four fifths of the
     sample are fitted on; on the rest, the score is moved so that 0.5 parts the classes best (by F1).
     """
-    sample = sample_labelled(texts, per_class, BITS, SIZES)
+    sample = sample_labelled(texts, labels, per_class, BITS, SIZES)
     if len(sample.classes) < 2:
         return None
     train, rest = sample.split()
