@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.corpus import WORD
 
-SAMPLES = 16
+SAMPLES = 32
 
 
 def _part(number: Column, shift: int, bits: int) -> Column:
