@@ -15,6 +15,7 @@ from tidewatch.llm.spans import remove_repeated_spans
 from tidewatch.llm.token_planes import read_token_planes, write_token_planes
 from tidewatch.llm.tokens import vocabulary_file
 from tidewatch.llm.toxicity import score_toxicity, train_toxicity_model
+from tidewatch.llm.weighted_sampling import compare_with_next
 from tidewatch.session import new_work_path
 from tidewatch.sources.tables import read_table
 
@@ -82,3 +83,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weighted-sampling fingerprint of every document, next to those of an edited text and its neighbour."""
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return compare_with_next(read_table(spark, data_dir, "documents"), parts)
