@@ -145,7 +145,7 @@ def sample_labelled(texts: DataFrame, labels: DataFrame, per_class: int, bits: i
                 out.add(number[label], place, zlib.compress(own.tobytes(), 1))
             yield out.take()
 
-    rows = (texts.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    rows = (texts.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
             .select("text", "label", F.xxhash64("doc_id", "text").alias("place"))
             .mapInArrow(pack, "label int, place long, bag binary").collect())
     rows.sort(key=lambda r: (r["place"], r["label"]))
