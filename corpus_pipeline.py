@@ -44,8 +44,8 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and pack them into sequences of 4096 tokens: a row per piece, with its ids."""
-    return pack_documents(docs, vocabulary_file(), with_ids=True)
+    """Encode the documents and pack them into sequences of 4096 tokens: a row per piece, with its place."""
+    return pack_documents(docs, vocabulary_file())
 
 
 STAGES = [

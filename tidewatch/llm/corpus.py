@@ -35,6 +35,8 @@ def arrow_rows(batches: Iterator[pa.RecordBatch], *columns: str, rows: int = 512
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)
             yield from zip(*(part.column(c).to_pylist() for c in columns), strict=True)
+        # Workers live on; what a batch took is given back to the system.
+        pa.default_memory_pool().release_unused()
 
 
 class ArrowSink:
