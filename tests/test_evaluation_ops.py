@@ -72,11 +72,10 @@ def test_results_survive_repartition(spark):
     assert F is not None
 
 
-def test_gate_reasons_in_order():
-    reasons = E.gate_reasons(0.9, 0.6, 0.6, champion=(0.95, 0.9))
-    assert reasons == ["Recall too low: 0.9000 < 0.95", "Precision too low: 0.6000 < 0.70",
-                       "Latency too high: 0.6000 > 0.5", "Recall worse than production: 0.9000 < 0.9500",
-                       "Precision dropped too much: 0.6000 < 0.9000"]
-    assert E.gate_reasons(0.99, 0.8) == []
-    assert E.gate_reasons(None, None, None, champion=(None, None)) == [
-        "Recall too low: 0.0000 < 0.95", "Precision too low: 0.0000 < 0.70"]
+def test_gate_failures_in_order(spark):
+    rows = spark.createDataFrame([(0.9, 0.6, 0.6, True, 0.95, 0.9), (0.99, 0.8, 0.0, None, None, None)],
+                                 "r double, p double, l double, has boolean, cr double, cp double")
+    got = [r[0] for r in rows.select(E.gate_failures(*map(F.col, rows.columns))).collect()]
+    assert got == [["Recall too low: 0.9000 < 0.95", "Precision too low: 0.6000 < 0.70",
+                    "Latency too high: 0.6000 > 0.5", "Recall worse than production: 0.9000 < 0.9500",
+                    "Precision dropped too much: 0.6000 < 0.9000"], []]

@@ -9,8 +9,8 @@ import math
 from pyspark.sql import functions as F
 
 from tidewatch.functions.schema import FLOW_FIELD_NAMES
-from tidewatch.sources.messages import decode_messages, encode_messages
-from tidewatch.streaming.landing import stream_rule_rows
+from tidewatch.sources.messages import MESSAGE_SCHEMA, decode_messages, encode_messages, read_message_stream
+from tidewatch.streaming.landing import add_time_partitions, start_ingest, stream_rule_rows
 
 
 def _msgs(spark, values):
@@ -45,6 +45,44 @@ def test_encode_round_trip(spark):
     assert back.ct_flw_http_mthd == 2 and back.label == 1
 
 
+def test_only_a_single_object_is_a_message(spark):
+    bad = [b'{"flow_id": 1} x', b'{"flow_id": 1}{"flow_id": 2}', b'{"flow_id": 1},{"flow_id": 2}', b"{'flow_id': 1}",
+           b'[{"flow_id": 1}]', b'{"flow_id": 1}] [{"flow_id": 2}', b'{"flow_id": 1', b"7", b"null"]
+    rows = sorted(decode_messages(_msgs(spark, bad + [b' {"flow_id": 3} \n', b"{}"])).collect(), key=lambda r: r.offset)
+    assert [r.corrupt_record for r in rows[:-2]] == [b.decode() for b in bad]
+    assert all(r.flow_id is None for r in rows[:-2])
+    assert [(r.flow_id, r.corrupt_record) for r in rows[-2:]] == [(3, None), (None, None)]
+
+
+def test_numbers_are_written_without_quotes(spark):
+    row = spark.createDataFrame([(1, float("nan"), float("-inf"), 1e22, 0, 1)],
+                                "flow_id long, dur double, sload double, dload double, label int, binary_label int")
+    text = encode_messages(row).first().value
+    assert '"dur":NaN' in text and '"sload":-Infinity' in text and text.count('"label"') == 1
+    value = json.loads(text)
+    assert value["dload"] == 1e22 and value["label"] == 1
+
+
+def test_landing_hours_are_utc(spark):
+    kept = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        row = add_time_partitions(spark.sql("select timestamp_seconds(1772409600 - 1) as t"), "t").first()
+        assert (str(row["date"]), row["hour"]) == ("2026-03-01", 23)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", kept)
+
+
+def test_ingest_restart_neither_loses_nor_repeats(spark, tmp_path):
+    source, lake, state = (str(tmp_path / n) for n in ("topic", "lake", "state"))
+    for part in range(2):
+        rows = [(None, b'{"flow_id": %d}' % (10 * part + k), "flows", 0, 10 * part + k, None, 0) for k in range(10)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(source)
+        for _ in range(2):
+            start_ingest(read_message_stream(spark, path=source), lake, state, available_now=True).awaitTermination()
+    assert sorted(r["flow_id"] for r in spark.read.parquet(lake).collect()) == list(range(20))
+
+
 def test_stream_rule_hits_equal_batch(spark, tmp_path):
     vals = [json.dumps({"flow_id": i, "spkts": 100, "sload": 60000.0, "sintpkt": 0.001 * i,
                         "ct_src_dport_ltm": 2}).encode() for i in range(20)]

@@ -11,7 +11,7 @@ INF = float("inf")
 def as_double(c: Column | str) -> Column:
     """A column as double; text that does not parse becomes null rather than an error."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast("double")
+    return col.try_cast("double")
 
 
 def finite_or_null(c: Column | str) -> Column:

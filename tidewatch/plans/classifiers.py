@@ -21,6 +21,7 @@ from tidewatch.operators.sampling import file_positions
 from tidewatch.plans import executables as PE
 from tidewatch.plans import models as PM
 from tidewatch.session import shared_dir
+from tidewatch.sources.tables import read_table
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -29,9 +30,10 @@ RFF_COMPONENTS = 256
 
 def comparison_split(spark: SparkSession, data_dir: str):
     """Undersampled, standardised executable rows; test = the 20% with the smallest hash."""
-    wide, names = PE.standardized_wide(spark, data_dir)
-    rows = PE.undersampled(spark, data_dir).select(*PE.KEY)
-    data = wide.join(rows, PE.KEY).withColumn("_h", portable_hash("sha256", SEED))
+    chosen = PE.undersampled(spark, data_dir).select(*PE.KEY)
+    rows = read_table(spark, data_dir, "pe_records").join(chosen, PE.KEY)
+    wide, names = PE.standardized_wide(spark, data_dir, rows)
+    data = wide.drop("split").withColumn("_h", portable_hash("sha256", SEED))
     n = data.count()
     k = math.ceil(TEST_FRACTION * n)
     flagged = smallest_k(data.withColumn("_quota", F.lit(k).cast("bigint")), [], "_h", PE.KEY,

@@ -81,7 +81,7 @@ def daily_error_rates(spark: SparkSession, data_dir: str, versions: DataFrame) -
                           read_table(spark, data_dir, "flow_lake"))
     pred = E.with_prediction(scored.join(F.broadcast(prod), "model_version"),
                              version_thresholds(versions), ["model_version"])
-    return (pred.groupBy(F.to_date("scored_at").alias(WINDOW))
+    return (pred.groupBy(F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86_400).cast("int")).alias(WINDOW))
             .agg((F.lit(1.0) - F.avg((F.col("label") == F.col("prediction")).cast("double")))
                  .alias("error_rate")))
 

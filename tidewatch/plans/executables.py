@@ -83,8 +83,11 @@ def pe_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "median", "filled_train", "filled_validation", "filled_test")
 
 
-def standardized_wide(spark: SparkSession, data_dir: str):
-    """Median-filled features z-scored with the train split's mean and population deviation."""
+def standardized_wide(spark: SparkSession, data_dir: str, rows: DataFrame | None = None):
+    """Median-filled features z-scored with the train split's mean and population deviation.
+
+    ``rows`` (records with ``label``) are standardised in place of the split lines, whatever their line number.
+    """
     flat, names = _flat_split(spark, data_dir)
     med = {r["feature"]: r["median"] for r in train_medians(flat, names).collect()}
     filled = flat.select(*KEY, "label", "split", "sha256",
@@ -96,6 +99,10 @@ def standardized_wide(spark: SparkSession, data_dir: str):
     for n in names:
         m, s = F.coalesce(F.col(f"m_{n}"), F.lit(0.0)), F.coalesce(F.col(f"s_{n}"), F.lit(0.0))
         zs.append(F.when(s == 0, F.col(n) - m).otherwise((F.col(n) - m) / s).alias(n))
+    if rows is not None:
+        flat = X.flatten_records(rows, keep=[*KEY, "label", "sha256"])
+        filled = flat.select(*KEY, "label", F.lit(None).cast("string").alias("split"), "sha256", *[
+            F.coalesce(finite_or_null(F.col(n)).cast("double"), F.lit(float(med[n]))).alias(n) for n in names])
     # The statistics are one row: a broadcast cross join attaches them to every line.
     return filled.crossJoin(F.broadcast(stats)).select(*KEY, "label", "split", "sha256", *zs), names
 

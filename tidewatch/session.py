@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,13 +38,16 @@ def build_session(master: str = "local[*]", app_name: str = "tidewatch",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none (a local run or
-    a test) is a private folder created and registered, so that later calls reuse it.
+    It is read from ``spark.checkpoint.dir``. Only a session in a single local process may have none:
+    a private folder is then created and registered, so that later calls reuse it. On a cluster, each
+    executor would write to its own disk, so the setting is required there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tidewatch-")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
@@ -58,7 +62,12 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_session_tz(spark: SparkSession) -> None:
-    """Pin the session clock to UTC; dates and hours of the lake are UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    os.environ.setdefault("TZ", "UTC")
+def numbered_rows(df: DataFrame, name: str = "rows") -> DataFrame:
+    """``df`` with a unique ``_row`` per row, kept in a new table of the shared folder.
+
+    Results computed apart can be joined back by it even where rows repeat. The numbers are written
+    once, so a lost executor or a second read can't change them.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)

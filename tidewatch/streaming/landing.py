@@ -13,9 +13,11 @@ from tidewatch.sources.messages import decode_messages, message_text
 def add_time_partitions(df: DataFrame, time_col: str | None = None) -> DataFrame:
     """``processing_time`` (the landing clock, or ``time_col``), its UTC ``date`` and ``hour``."""
     ts = F.current_timestamp() if time_col is None else F.col(time_col).cast("timestamp")
+    # From epoch seconds, so that the session's time zone doesn't matter.
+    seconds = F.unix_seconds("processing_time")
     return (df.withColumn("processing_time", ts)
-            .withColumn("date", F.to_date("processing_time"))
-            .withColumn("hour", F.hour("processing_time")))
+            .withColumn("date", F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")))
+            .withColumn("hour", F.floor(F.pmod(seconds, F.lit(86_400)) / 3_600).cast("int")))
 
 
 def landed_rows(messages: DataFrame) -> DataFrame:
