@@ -52,6 +52,7 @@ class Block:
     text: str
     linked: int
     article: bool
+    heading: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -60,12 +61,12 @@ def page_blocks(html: str) -> list[Block]:
     Markup may be broken: a part that isn't closed ends where an article begins.
     """
     blocks, held, linked = [], [], 0
-    skipping, depth, link, article, at = "", 0, 0, 0, 0
+    skipping, depth, link, article, heading, at = "", 0, 0, 0, False, 0
 
     def close() -> None:
         nonlocal held, linked
         if text := " ".join("".join(held).split()):
-            blocks.append(Block(text, linked, article > 0))
+            blocks.append(Block(text, linked, article > 0, heading))
         held, linked = [], 0
 
     for tag in _MARKUP.finditer(html):
@@ -89,6 +90,7 @@ def page_blocks(html: str) -> list[Block]:
             link = 0 if closing else 1
         elif name not in INLINE:
             close()
+            heading = not closing and re.fullmatch("h[1-6]", name) is not None
             names = " ".join(filter(None, (x for m in _NAMES.finditer(tag["rest"]) for x in m.groups()))) if tag["rest"] else ""
             if not closing and name not in VOID and name != "body" and name != "html" and (
                     name in SKIPPED or name == "header" and not article or SKIPPED_NAMES.search(names)):
@@ -111,8 +113,9 @@ def first_pass(block: Block) -> bool | None:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by spaces; empty for a null or empty page.
 
-    Blocks that the first pass leaves open take the label of the nearest decided block on either side; if
-    both sides differ, or are missing, an article element around the block decides.
+    Blocks that the first pass leaves open take the label of the nearest decided block on either side, a
+    heading that of the next one; if both sides differ, or are missing, an article element around the
+    block decides.
     """
     blocks = page_blocks(html or "")
     labels = [first_pass(b) for b in blocks]
@@ -123,7 +126,7 @@ def main_text(html: str | None) -> str:
     kept, after = [], None
     for block, label, earlier in zip(reversed(blocks), reversed(labels), reversed(before), strict=True):
         after = label if label is not None else after
-        sides = {earlier, after} - {None}
+        sides = {after if block.heading else earlier, after} - {None}
         if label or label is None and (sides.pop() if len(sides) == 1 and not block.article else block.article):
             kept.append(block.text)
     return " ".join(reversed(kept))
