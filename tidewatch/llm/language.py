@@ -50,16 +50,18 @@ def train_language_model(texts: DataFrame, per_language: int = TEXTS_PER_LANGUAG
     train, rest = sample.split()
     if len(rest) < 5:
         train = rest = np.arange(len(sample.labels))
-    model = fit(sample.bags[train], sample.labels[train], sample.classes, BITS, epochs=15)
+    model = fit(sample.bags, train, sample.labels, sample.classes, BITS, epochs=15)
     chosen = np.arange(len(rest)), sample.labels[rest]
 
+    def probabilities() -> np.ndarray:
+        return np.array([model.of_bag(sample.bags.dense([k])[0]) for k in rest])
+
     def loss(sharpness: float) -> float:
         model.sharpness = sharpness
-        chances = np.array([model.of_bag(b) for b in sample.bags[rest]])
-        return float(-np.log(np.maximum(chances[chosen], 1e-12)).mean())
+        return float(-np.log(np.maximum(probabilities()[chosen], 1e-12)).mean())
 
     model.sharpness = min((0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0), key=loss)
-    chances = np.array([model.of_bag(b) for b in sample.bags[rest]])
+    chances = probabilities()
     right = chances.argmax(1) == sample.labels[rest]
     guess = 1 / len(sample.classes)
     return LanguageModel(model, (guess + float(chances.max(1)[right].min(initial=1.0))) / 2)

@@ -45,6 +45,31 @@ def bag(text: str, bits: int, sizes: tuple[int, ...] = SIZES) -> np.ndarray:
     return np.bincount(buckets(text, bits, sizes), minlength=1 << bits).astype(np.float32)
 
 
+class Bags:
+    """Bags of many texts, held as the buckets that occur and their counts."""
+
+    def __init__(self, found: list[np.ndarray], bits: int):
+        self.found, self.size = found, 1 << bits
+
+    def __len__(self) -> int:
+        return len(self.found)
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        """The count of every bucket, for the texts numbered ``rows``."""
+        counts = np.zeros((len(rows), self.size), np.float32)
+        for own, row in zip(counts, rows, strict=True):
+            there, counted = self.found[row]
+            own[there] = counted
+        return counts
+
+    def texts_with(self, rows: np.ndarray) -> np.ndarray:
+        """How many of the texts numbered ``rows`` have each bucket."""
+        seen = np.zeros(self.size, np.int64)
+        for row in rows:
+            seen[self.found[row][0]] += 1
+        return seen
+
+
 @dataclass
 class SubwordModel:
     """Class scores of each bucket (its vector times the softmax's weights), ready to be summed over a text."""
@@ -67,14 +92,12 @@ class SubwordModel:
         return powers / powers.sum()
 
 
-def fit(bags: np.ndarray, labels: np.ndarray, classes: list, bits: int, sizes: tuple[int, ...] = SIZES,
+def fit(bags: Bags, train: np.ndarray, labels: np.ndarray, classes: list, bits: int, sizes: tuple[int, ...] = SIZES,
         dims: int = 16, epochs: int = 30, batch: int = 32, rate: float = 0.05, weights: np.ndarray | None = None,
         decay: float = 0.0, class_weight: np.ndarray | None = None, seed: int = 0) -> SubwordModel:
-    """Train vectors and softmax together on bags of buckets (a row a text) and class numbers."""
+    """Train vectors and softmax together on the texts numbered ``train``, by their bags and class numbers."""
     random = np.random.default_rng(seed)
     weights = np.ones(1 << bits, np.float32) if weights is None else weights.astype(np.float32)
-    inputs = bags * weights
-    inputs /= np.maximum(inputs.sum(1, keepdims=True), 1e-9)
     vectors = random.normal(0, 0.1, (1 << bits, dims)).astype(np.float32)
     softmax = random.normal(0, 0.1, (dims, len(classes))).astype(np.float32)
     bias = np.zeros(len(classes), np.float32)
@@ -83,10 +106,11 @@ def fit(bags: np.ndarray, labels: np.ndarray, classes: list, bits: int, sizes: t
     past = [np.full_like(x, 1e-8) for x in (vectors, softmax, bias)]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        order = random.permutation(len(inputs))
+        order = train[random.permutation(len(train))]
         for at in range(0, len(order), batch):
             rows = order[at:at + batch]
-            x, y = inputs[rows], labels[rows]
+            x, y = bags.dense(rows) * weights, labels[rows]
+            x /= np.maximum(x.sum(1, keepdims=True), 1e-9)
             hidden = x @ vectors
             logits = hidden @ softmax + bias
             error = np.exp(logits - logits.max(1, keepdims=True))
@@ -104,7 +128,7 @@ def fit(bags: np.ndarray, labels: np.ndarray, classes: list, bits: int, sizes: t
 class Sample:
     """Bags and class numbers of labelled texts, and by class the share of its texts that was taken."""
 
-    bags: np.ndarray
+    bags: Bags
     labels: np.ndarray
     classes: list
     shares: np.ndarray
@@ -149,8 +173,5 @@ def sample_labelled(texts: DataFrame, labels: DataFrame, per_class: int, bits: i
             .select("text", "label", F.xxhash64("doc_id", "text").alias("place"))
             .mapInArrow(pack, "label int, place long, bag binary").collect())
     rows.sort(key=lambda r: (r["place"], r["label"]))
-    bags = np.zeros((len(rows), 1 << bits), np.float32)
-    for row, r in zip(bags, rows, strict=True):
-        there, counted = np.frombuffer(zlib.decompress(r["bag"]), np.uint16).reshape(2, -1)
-        row[there] = counted
-    return Sample(bags, np.array([r["label"] for r in rows], np.int64), classes, shares)
+    found = [np.frombuffer(zlib.decompress(r["bag"]), np.uint16).reshape(2, -1) for r in rows]
+    return Sample(Bags(found, bits), np.array([r["label"] for r in rows], np.int64), classes, shares)

@@ -29,13 +29,13 @@ def train_toxicity_model(texts: DataFrame, labels: DataFrame, per_class: int = T
     if len(sample.classes) < 2:
         return None
     train, rest = sample.split()
-    seen = (sample.bags[train] > 0).sum(0)
+    seen = sample.bags.texts_with(train)
     rarity = np.log((1 + len(train)) / (1 + seen)) ** 2
-    model = fit(sample.bags[train], sample.labels[train], sample.classes, BITS, SIZES, dims=8, epochs=20,
-                rate=0.1, weights=rarity)
+    model = fit(sample.bags, train, sample.labels, sample.classes, BITS, SIZES, dims=8, epochs=20, rate=0.1,
+                weights=rarity)
     toxic = sample.labels[rest] == 1
     if toxic.any() and not toxic.all():
-        chances = np.clip([model.of_bag(b)[1] for b in sample.bags[rest]], 1e-12, 1 - 1e-12)
+        chances = np.clip([model.of_bag(sample.bags.dense([k])[0])[1] for k in rest], 1e-12, 1 - 1e-12)
         odds = np.log(chances / (1 - chances))
         # A text stands for all that its class's share left out.
         count = 1 / sample.shares[sample.labels[rest]]
