@@ -37,11 +37,11 @@ def rule_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flow_rule_state(flows: DataFrame) -> DataFrame:
-    """Per distinct flow: did any of its rows match DoS / reconnaissance, and its first date."""
+    """Per distinct flow: did any of its rows match DoS / reconnaissance, its first date and its label."""
     dos, recon = R.builtin_flags(flows)
     return (flows.groupBy("flow_id")
             .agg(F.max(dos).alias("dos"), F.max(recon).alias("recon"),
-                 F.min("date").alias("first_date")))
+                 F.min("date").alias("first_date"), F.max("label").alias("label")))
 
 
 def _latest_production_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +75,13 @@ def _decide(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(
         "flow_id", source.alias("source"), decision.alias("decision"),
         F.when(rule_hit, F.lit(None).cast("double")).otherwise(F.col("ml_score")).alias("ml_score"),
-        "first_date")
+        "first_date", "label")
 
 
 def decide_logged_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detection cascade per distinct landed flow: built-in rules, else the production
     model's latest logged score against its clamped threshold."""
-    return _decide(spark, data_dir).drop("first_date")
+    return _decide(spark, data_dir).drop("first_date", "label")
 
 
 def daily_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +107,24 @@ def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return (grid.join(hits, ["date", "rule"], "left")
             .select("date", "rule", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
                     "flows", (F.coalesce("hits", F.lit(0)) / F.col("flows")).alias("share")))
+
+
+def cascade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first landing day, the cascade's decisions against the true labels of its flows."""
+    attack, normal = F.col("label") == 1, F.col("label") == 0
+    stopped = F.coalesce(F.col("decision").isin("BLOCK", "ALERT"), F.lit(False))
+    counts = (_decide(spark, data_dir).where(F.col("label").isNotNull())
+              .groupBy(F.col("first_date").alias("date"))
+              .agg(F.count_if(attack).alias("attacks"), F.count_if(normal).alias("normals"),
+                   F.count_if(attack & stopped & (F.col("source") == "RULE")).alias("caught_by_rules"),
+                   F.count_if(attack & stopped & (F.col("source") == "ML")).alias("caught_by_model"),
+                   F.count_if(attack & ~stopped).alias("missed"),
+                   F.count_if(attack & F.col("decision").isNull()).alias("undecided"),
+                   F.count_if(normal & stopped).alias("false_alarms")))
+    caught = F.col("caught_by_rules") + F.col("caught_by_model")
+
+    def share(total: F.Column) -> F.Column:
+        return F.coalesce(F.try_divide(caught.cast("double"), total.cast("double")), F.lit(0.0))
+
+    return counts.select("*", share(F.col("attacks")).alias("recall"),
+                         share(caught + F.col("false_alarms")).alias("precision"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewatch.plans import (classifiers, detection, drift, evaluation, executables, explain, flows,
+from tidewatch.plans import (classifiers, detection, drift, evaluation, executables, explain, flows, lake_upkeep,
                              models, monitoring, retrieval, streams)
 
 JOBS = {
@@ -11,6 +11,7 @@ JOBS = {
     "rule_verdict_counts": detection.rule_verdict_counts,
     "decide_logged_flows": detection.decide_logged_flows,
     "daily_detection_summary": detection.daily_detection_summary,
+    "cascade_quality": detection.cascade_quality,
     "rule_hit_rates": detection.rule_hit_rates,
     "precision_recall_curve": evaluation.precision_recall_curve,
     "best_threshold": evaluation.best_threshold,
@@ -19,6 +20,7 @@ JOBS = {
     "version_quality": evaluation.version_quality,
     "roc_auc_by_version": evaluation.roc_auc_by_version,
     "score_summary": evaluation.score_summary,
+    "score_flows_by_hour": evaluation.score_flows_by_hour,
     "decision_bands": evaluation.decision_bands,
     "promotion_gate": evaluation.promotion_gate,
     "platt_calibration": evaluation.platt_calibration,
@@ -39,6 +41,9 @@ JOBS = {
     "latest_lake_hour": flows.latest_lake_hour,
     "closed_lake_hours": flows.closed_lake_hours,
     "flow_lake_late_arrivals": flows.flow_lake_late_arrivals,
+    "backfill_flow_lake": lake_upkeep.backfill_flow_lake,
+    "compact_flow_lake": lake_upkeep.compact_flow_lake,
+    "capture_lake_skew": lake_upkeep.capture_lake_skew,
     "mean_drift": drift.mean_drift,
     "ks_drift": drift.ks_drift,
     "psi_drift": drift.psi_drift,
@@ -63,6 +68,7 @@ JOBS = {
     "enrich_detections": retrieval.enrich_detections,
     "embed_flow_text": retrieval.embed_flow_text,
     "build_case_index": retrieval.build_case_index,
+    "case_index_agreement": retrieval.case_index_agreement,
     "ingest_flow_stream": streams.ingest_flow_stream,
     "raw_message_tap": streams.raw_message_tap,
     "stream_rule_hits": streams.stream_rule_hits,
