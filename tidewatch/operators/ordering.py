@@ -11,42 +11,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 1024
+QUANTILES = 1024  # a power of two: a row's gap between quantiles is found by halving
 ROWS_PER_RANGE = 1_000_000
 
 
-def _range_index(df: DataFrame, groups: list[str], key: str, n_ranges: int, descending: bool):
-    """Attach ``_rng``: an equal-width range of ``key`` within its group (ascending order).
+def _range_index(df: DataFrame, groups: list[str], key: str, rows_per_range: int,
+                 descending: bool = False) -> DataFrame:
+    """Attach ``_rng``: ranges of ``key`` within its group that hold about equally many rows.
 
-    A group gets one range per ``ROWS_PER_RANGE`` rows (at most ``n_ranges``), so small groups
-    stay whole and only large ones are cut.
+    Groups of up to ``rows_per_range`` rows stay whole. Others are cut at approximate quantiles, which
+    follow any distribution, and each gap between two of them evenly into as many ranges as its rows need.
     """
-    # asinh is monotone and compresses heavy tails, so equal-width ranges of it stay balanced
-    # for skewed measurements as well as for uniform hashes.
-    t = F.asinh(F.col(key).cast("double"))
+    t = F.col(key).cast("double")
     bounds = df.groupBy(*groups).agg(
-        F.min(t).alias("_lo"), F.max(t).alias("_hi"),
-        F.least(F.lit(n_ranges), F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_RANGE))))
-        .cast("int").alias("_nr"))
-    width = F.col("_hi") - F.col("_lo")
-    idx = F.when(width > 0, F.least(F.floor((t - F.col("_lo")) / width * F.col("_nr")),
-                                    F.col("_nr") - 1)).otherwise(F.lit(0)).cast("int")
-    if descending:
-        idx = F.col("_nr") - idx
-    # One row per group: small enough to broadcast when groups are few.
-    joined = df.join(F.broadcast(bounds), groups) if groups else df.crossJoin(F.broadcast(bounds))
-    return joined.withColumn("_rng", idx).drop("_lo", "_hi", "_nr")
+        F.percentile_approx(t, [i / QUANTILES for i in range(QUANTILES + 1)], 10 * QUANTILES).alias("_cuts"),
+        F.count(F.lit(1)).alias("_size"))
+    bounds = bounds.withColumn("_parts", F.ceil(F.col("_size") / (QUANTILES * rows_per_range)))
+    joined = df.join(bounds, groups) if groups else df.crossJoin(F.broadcast(bounds))
+    halves = F.array(*[F.lit(QUANTILES >> i) for i in range(1, QUANTILES.bit_length())])
+    gap = F.aggregate(halves, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step) <= t, at + step)
+                      .otherwise(at))
+    low, high = F.get("_cuts", F.col("_gap")), F.get("_cuts", F.col("_gap") + 1)
+    part = F.floor(F.coalesce(F.try_divide(t - low, high - low), F.lit(0.0)) * F.col("_parts"))
+    index = F.col("_gap") * F.col("_parts") + F.greatest(F.lit(0), F.least(part, F.col("_parts") - 1))
+    return (joined.withColumn("_gap", F.when(F.col("_size") > rows_per_range, gap))
+            .withColumn("_rng", F.coalesce(-index if descending else index, F.lit(0)))
+            .drop("_cuts", "_size", "_parts", "_gap"))
 
 
 def running_sums(df: DataFrame, groups: list[str], key: str, values: list[str],
                  descending: bool = False, inclusive: bool = True,
-                 n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                 rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Per group, running totals of ``values`` in ``key`` order (rows should be distinct keys).
 
     Adds ``cum_<value>`` columns: the sum over rows whose key comes before (and, if
     ``inclusive``, equal to) the row's key. ``groups`` is the list of group columns.
     """
-    ranged = _range_index(df, groups, key, n_ranges, descending)
+    ranged = _range_index(df, groups, key, rows_per_range, descending)
     totals = ranged.groupBy(*groups, "_rng").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     w_off = Window.partitionBy(*groups).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_rng",
@@ -63,14 +64,14 @@ def running_sums(df: DataFrame, groups: list[str], key: str, values: list[str],
 
 
 def row_positions(df: DataFrame, groups: list[str], order_cols: list[str],
-                  range_key: str, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                  range_key: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """0-based position of each row within its group in ``order_cols`` order.
 
     ``range_key`` must be the first of ``order_cols`` and numeric: ranges are cut on it, row
     counts per range give offsets, and row_number runs only inside a range.
     """
     assert order_cols[0] == range_key
-    ranged = _range_index(df, groups, range_key, n_ranges, descending=False)
+    ranged = _range_index(df, groups, range_key, rows_per_range)
     counts = ranged.groupBy(*groups, "_rng").agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.partitionBy(*groups).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, "_rng",
@@ -82,13 +83,13 @@ def row_positions(df: DataFrame, groups: list[str], order_cols: list[str],
 
 
 def smallest_k(df: DataFrame, groups: list[str], key: str, tie_cols: list[str], k: Column,
-               flag: str = "selected", n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+               flag: str = "selected", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Flag, per group, the ``k`` rows with the smallest ``key`` (ties by ``tie_cols``).
 
     ``k`` is a column evaluated per group (for example a quota from a group count joined in).
     Only the one range per group that straddles the cut is ranked row by row.
     """
-    ranged = _range_index(df, groups, key, n_ranges, descending=False)
+    ranged = _range_index(df, groups, key, rows_per_range)
     counts = ranged.groupBy(*groups, "_rng").agg(F.count(F.lit(1)).alias("_n"), F.first(k).alias("__k"))
     w_off = Window.partitionBy(*groups).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, "_rng", "_n", "__k",

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tidewatch.functions.hashing import portable_hash
 from tidewatch.operators.ordering import smallest_k
 
+HASH_VALUES = 16 ** 15  # the seeded hash has 15 hex digits
+
 
 def holdout_last_period(df: DataFrame, period: str = "date") -> DataFrame:
     """``split`` is 'test' for the greatest period and 'train' before it; needs two periods."""
@@ -39,10 +41,16 @@ def stratified_split(df: DataFrame, label: str, key: str, fraction: float = 0.2,
 def sample_n(df: DataFrame, key: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows with the smallest seeded hash of ``key``.
 
-    ``orderBy().limit()`` plans as a per-partition top-n followed by one merge of at most
-    n rows per partition, so the cost stays linear in the input.
+    Hashes are uniform, so about 2n rows lie below a bound that follows from the row count. Only these
+    are sorted. Should repeated keys leave fewer than n there, all rows are.
     """
-    return (df.withColumn("_h", portable_hash(key, seed)).orderBy("_h").limit(n).drop("_h"))
+    hashed = df.withColumn("_h", portable_hash(key, seed))
+    rows = df.count()
+    if rows > 2 * n:
+        low = hashed.where(F.col("_h") < F.lit(HASH_VALUES * 2 * n // rows))
+        if low.count() >= n:
+            hashed = low
+    return hashed.orderBy("_h").limit(n).drop("_h")
 
 
 def cap_per_group(df: DataFrame, group: Column | str, key: str, cap: int = 50, seed: int = 42,
