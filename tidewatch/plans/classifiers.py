@@ -13,36 +13,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.hashing import portable_hash
+from tidewatch.functions.numeric import finite_or_null
 from tidewatch.operators import evaluation as E
 from tidewatch.operators import models as M
 from tidewatch.operators import neighbors as NB
+from tidewatch.operators import sampling as S
 from tidewatch.operators.ordering import row_positions, smallest_k
 from tidewatch.operators.sampling import file_positions
 from tidewatch.plans import executables as PE
 from tidewatch.plans import models as PM
 from tidewatch.session import shared_dir
+from tidewatch.sources import executables as X
 from tidewatch.sources.tables import read_table
 
 SEED = 42
-TEST_FRACTION = 0.2
+COMPARED_ROOTS = ("general", "header", "section", "strings")
 RFF_COMPONENTS = 256
 
 
 def comparison_split(spark: SparkSession, data_dir: str):
-    """Undersampled, standardised executable rows; test = the 20% with the smallest hash."""
-    chosen = PE.undersampled(spark, data_dir).select(*PE.KEY)
-    rows = read_table(spark, data_dir, "pe_records").join(chosen, PE.KEY)
-    wide, names = PE.standardized_wide(spark, data_dir, rows)
-    data = wide.drop("split").withColumn("_h", portable_hash("sha256", SEED))
-    n = data.count()
-    k = math.ceil(TEST_FRACTION * n)
-    flagged = smallest_k(data.withColumn("_quota", F.lit(k).cast("bigint")), [], "_h", PE.KEY,
-                         F.col("_quota"), "_test")
-    out = flagged.withColumn("role", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")))
-    # Later steps count and read this small table several times: checkpoint it once to the
-    # shared folder so they neither recompute the medians nor depend on a long lineage.
+    """All labelled executable records: a fifth for testing, the rest balanced for training.
+
+    Records are ordered by a seeded hash: the first fifth (rounded up) is the test set as it is, and the
+    larger class of the rest keeps its first rows. Features are standardised by the training rows.
+    """
+    records = X.keep_labeled(read_table(spark, data_dir, "pe_records"))
+    names = X.flat_feature_names(records, COMPARED_ROOTS)
+    flat = X.flatten_records(records, [*PE.KEY, "label", portable_hash("sha256", SEED).alias("_h")], COMPARED_ROOTS)
+    filled = flat.select(*PE.KEY, "label", "_h", F.lit(math.ceil(records.count() / 5)).alias("_quota"),
+                         *[F.coalesce(finite_or_null(n), F.lit(0.0)).alias(n) for n in names])
+    split = smallest_k(filled, [], "_h", PE.KEY, F.col("_quota"), "_test").drop("_quota")
+    test = split.where("_test").withColumn("role", F.lit("test"))
+    train = S.undersample(split.where(~F.col("_test")), "label", F.col("_h"), PE.KEY).withColumn("role", F.lit("train"))
+    # Every classifier reads these rows several times: keep them once in the shared folder.
     shared_dir(spark)
-    return out.drop("_h", "_quota", "_test").checkpoint(eager=True), names
+    rows = test.unionByName(train).drop("_h", "_test").checkpoint(eager=True)
+    stats = rows.where(F.col("role") == "train").agg(
+        *[F.struct(F.avg(n).alias("mean"), F.stddev_pop(n).alias("deviation")).alias(f"s_{n}") for n in names])
+    scaled = [((F.col(n) - F.col(f"s_{n}.mean"))
+               / F.when(F.col(f"s_{n}.deviation") == 0, 1.0).otherwise(F.col(f"s_{n}.deviation"))).alias(n)
+              for n in names]
+    # The statistics are one row.
+    return rows.crossJoin(F.broadcast(stats)).select(*PE.KEY, "label", "role", *scaled), names
 
 
 def knn_predict(train: DataFrame, test: DataFrame, names: list[str], k: int = 5) -> DataFrame:
