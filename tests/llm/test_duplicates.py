@@ -95,3 +95,21 @@ def test_short_common_phrases_stay(spark):
     phrase = "All rights reserved. See the notice."
     frame = spark.createDataFrame([(k, f"{_prose(k + 50, 4)} {phrase} {_prose(k + 80, 4)}") for k in range(4)], "doc_id long, text string")
     assert remove_repeated_spans(frame).where("removed_words > 0").count() == 0
+
+
+def test_long_passages_that_begin_and_end_within_sentences_go(spark):
+    rng = random.Random(11)
+
+    def plain(words):
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(words))
+
+    rows, passages = [], {}
+    for k in range(40):  # one unbroken stretch, or the ends of two sentences
+        passages[100 + k] = passage = plain(51) if k % 2 else f"{plain(26)}. {plain(25)}"
+        rows += [(j + k, f"{plain(7)}. {plain(9)} {passage} {plain(8)}. {plain(6)}.") for j in (0, 100)]
+    texts = dict(rows)
+    got = {r["doc_id"]: r for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in passages.items():
+        assert got[k - 100]["text"] == texts[k - 100]
+        before, after = texts[k].split(passage)
+        assert got[k]["removed_words"] >= 25 and got[k]["text"].startswith(before) and got[k]["text"].endswith(after)

@@ -1,8 +1,13 @@
-"""Removing passages that repeat across documents, by hashes of runs of consecutive sentences."""
+"""Removing passages that repeat across documents, by hashes of runs of sentences and of stretches of words.
+
+Runs of consecutive sentences find passages with their exact ends. Passages that begin and end within sentences
+hold few whole ones; chosen stretches of words, which need no punctuation, find every such passage that is long.
+"""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.corpus import ArrowSink, arrow_rows, free_name, kept_table
+from tidewatch.llm.corpus import WORD, ArrowSink, arrow_rows, free_name, kept_table
 
 #: Sentences in a run.
 RUN_SENTENCES = 2
@@ -19,9 +24,15 @@ RUN_SENTENCES = 2
 MIN_WORDS = 25
 #: A sentence of more words is cut at its commas and the like, so that passages within it can be found.
 LONG_SENTENCE = 12
+#: A repeated passage of so many words is found wherever it begins and ends.
+LONG_PASSAGE = 50
+#: Places of stretches are their first words' numbers plus this; places of runs are smaller.
+STRETCHES_FROM = 1 << 30
 
 _SENTENCE_END = re.compile(r"[.!?…]+[\"')\]»”’]*\s+|\s*\n\s*|[。！？]+")
 _CLAUSE_END = re.compile(r"[,;:|]\s+")
+_WORD = re.compile(WORD)
+_BASE = 0x9E3779B97F4A7C15
 
 
 def sentences(text: str) -> tuple[list[int], list[bytes]]:
@@ -58,32 +69,64 @@ def run_hashes(words: list[bytes], run: int = RUN_SENTENCES) -> list[int]:
     return np.array(hashes, np.uint64).view(np.int64).tolist()
 
 
+def stretch_hashes(words: list[bytes], size: int = MIN_WORDS, within: int = LONG_PASSAGE) -> tuple[list[int], list[int]]:
+    """First words and signed 64-bit hashes of chosen stretches of ``size`` words.
+
+    Of the stretches that any ``within`` consecutive words hold, the one with the least hash is chosen (winnowing).
+    So two texts that share as many words have a chosen stretch in common, whatever stands around them.
+    """
+    each = b" ".join(words).split()
+    if len(each) < within:
+        return [], []
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, each)), ">u8").astype(np.uint64)
+    powers = np.cumprod(np.full(len(each), _BASE, np.uint64))
+    inverse = np.cumprod(np.full(len(each), pow(_BASE, -1, 2**64), np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    stretches = (total[size:] - total[:-size]) * inverse[:len(each) - size + 1]
+    windows = np.lib.stride_tricks.sliding_window_view(stretches, within - size + 1)
+    chosen = np.unique(np.concatenate([windows[at:at + 65536].argmin(axis=1) + np.arange(at, min(at + 65536, len(windows)))
+                                       for at in range(0, len(windows), 65536)]))
+    return chosen.tolist(), stretches[chosen].view(np.int64).tolist()
+
+
 def without_runs(text: str, repeated: list[int], run: int = RUN_SENTENCES, min_words: int = MIN_WORDS) -> tuple[str, int]:
-    """The text without the sentences in runs that start at ``repeated``, and how many words went.
+    """The text without the repeated runs and stretches, and how many words went.
 
-    Runs that touch or overlap make one passage, which goes if it has at least ``min_words`` words.
+    ``repeated`` has the first sentence of a run, or ``STRETCHES_FROM`` plus the first word of a stretch. Those that touch or
+    overlap make one passage, which goes if it has at least ``min_words`` words.
     """
-    ends, words = sentences(text)
-    covered = np.zeros(len(ends) + 2, np.int8)
-    for at in repeated:
-        covered[at + 1:at + 1 + run] = 1
-    covered[len(ends) + 1:] = 0
-    edges = np.flatnonzero(np.diff(covered))
+    ends, _ = sentences(text)
+    starts = [0, *ends[:-1]]
+    words = [m.start() for at, end in zip(starts, ends, strict=True) for m in _WORD.finditer(text, at, end)]
+
+    def extent(at: int) -> tuple[int, int]:
+        if at < STRETCHES_FROM:
+            return starts[at], ends[min(at + run, len(ends)) - 1]
+        first, after = at - STRETCHES_FROM, at - STRETCHES_FROM + MIN_WORDS
+        return words[first], words[after] if after < len(words) else len(text)
+
+    passages = []
+    for start, end in sorted(map(extent, repeated)):
+        if passages and start <= passages[-1][1]:
+            passages[-1][1] = max(end, passages[-1][1])
+        else:
+            passages.append([start, end])
     kept, at, gone = [], 0, 0
-    for first, last in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        count = sum(w.count(b" ") + 1 for w in words[first:last] if w)
+    for start, end in passages:
+        count = bisect_left(words, end) - bisect_left(words, start)
         if count >= min_words:
-            kept.append(text[at:ends[first - 1] if first else 0])
-            at, gone = ends[last - 1], gone + count
+            kept.append(text[at:start])
+            at, gone = end, gone + count
     return "".join([*kept, text[at:]]), gone
 
 
 def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every passage that an earlier document or place has too taken out of ``text``.
 
-    Each run of ``run`` sentences is hashed. Of the places where a run occurs, the first by ``doc_id`` and
-    position keeps it; elsewhere its sentences go if they and their repeated neighbours have ``min_words``
-    words or more. The column ``removed_words`` counts what went. All rows and other columns stay.
+    Each run of ``run`` sentences is hashed, and so are stretches of words, at least one in any ``LONG_PASSAGE``
+    words. Of the places where one occurs, the first by ``doc_id`` and position keeps it; elsewhere it goes if it
+    and its repeated neighbours have ``min_words`` words or more. A stretch that only one document repeats stays.
+    The column ``removed_words`` counts what went. All rows and other columns stay.
 
     Rows with the same ``doc_id`` and text count as one document. Null and empty texts stay as they are; a
     null ``doc_id`` comes before all others. ``docs`` is read twice and should be a stored table.
@@ -94,8 +137,11 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, min_words:
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = ArrowSink(schema, max_bytes=20_000_000)
         for doc_id, text, key in arrow_rows(batches, "doc_id", "text", "text_key"):
-            for at, hashed in enumerate(run_hashes(sentences(text)[1], run)):
+            words = sentences(text)[1]
+            for at, hashed in enumerate(run_hashes(words, run)):
                 out.add(hashed, doc_id, key, at)
+            for at, hashed in zip(*stretch_hashes(words), strict=True):
+                out.add(hashed, doc_id, key, STRETCHES_FROM + at)
             if out.full():
                 yield out.take()
         yield out.take()
@@ -103,10 +149,13 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, min_words:
     runs = kept_table(docs.where(F.col("text") != "").select("doc_id", "text", text_key.alias("text_key"))
                       .mapInArrow(list_runs, "run long, doc_id long, text_key long, at int"), "sentence-runs")
     place = F.struct("doc_id", "text_key", "at")
-    firsts = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where(~F.col("first").eqNullSafe(F.col("last"))).select("run", "first"))
-    # A document has no more repeated runs than sentences.
-    repeats = (runs.join(firsts, "run").where(~place.eqNullSafe(F.col("first")))
+    # Most runs occur once. They are left out by their counts alone, before places are compared.
+    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("run")
+    runs = kept_table(runs.join(common, "run"), "repeated-runs")
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"))
+    # A document has no more repeated runs than sentences, nor more stretches than words.
+    in_first = F.struct("doc_id", "text_key").eqNullSafe(F.struct("first.doc_id", "first.text_key"))
+    repeats = (runs.join(firsts, "run").where(~in_first | ((F.col("at") < STRETCHES_FROM) & (F.col("at") != F.col("first.at"))))
                .groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("repeated")))
 
     key, found, counted = (free_name(docs, n) for n in ("text_key", "repeated", "removed_words"))
