@@ -9,6 +9,7 @@ from tidewatch.llm.extraction import extract_main_text
 from tidewatch.llm.language import identify_languages, train_language_model
 from tidewatch.llm.mixing import words_taken
 from tidewatch.llm.packing import pack_documents
+from tidewatch.llm.personal_data import KINDS, find_personal_data
 from tidewatch.llm.quality import judge_quality
 from tidewatch.llm.simhash import hex_digits, near_duplicates
 from tidewatch.llm.spans import remove_repeated_spans
@@ -89,3 +90,19 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted-sampling fingerprint of every document, next to those of an edited text and its neighbour."""
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return compare_with_next(read_table(spark, data_dir, "documents"), parts)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data; counts and a digest of the strict forms, and all spans as text."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    strict = F.filter("personal_data", lambda s: s["strict"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
