@@ -11,6 +11,7 @@ from tidewatch.llm.mixing import words_taken
 from tidewatch.llm.packing import pack_documents
 from tidewatch.llm.personal_data import KINDS, find_personal_data
 from tidewatch.llm.quality import judge_quality
+from tidewatch.llm.search import search
 from tidewatch.llm.simhash import hex_digits, near_duplicates
 from tidewatch.llm.spans import remove_repeated_spans
 from tidewatch.llm.token_planes import read_token_planes, write_token_planes
@@ -106,3 +107,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(number, KINDS),
         F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to see which items the corpus may give away."""
+    return search(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
