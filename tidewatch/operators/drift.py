@@ -1,48 +1,192 @@
 """Drift of current feature values against a training profile, and model-health verdicts.
 
-Current data is long-form ``(window, feature, value)`` (and, for KS, the same rows in wide form):
-one job covers every feature of every window (a landing date, an hour, or any other key). The profile is ``(feature, mean, sample)``
-with at most a thousand sample values per feature; it is exploded and joined, never collected.
+The profile has a mean and a sample of at most some thousand values per feature. Its sample points and the edges
+of ten equal-width bins cut each feature's axis into cells: one for each cut, one for each gap between two. Counts
+and sums over these cells are all that the tests need, for each window (a landing date, an hour or any other key):
 
 - mean: ``|m_train - m_now| / (|m_train| + 1e-8) > 0.2``;
-- KS: two-sample Kolmogorov-Smirnov from counts of current values below and at each sample point,
-  with the asymptotic Kolmogorov p-value, ``p < 0.05``; fewer than 10 values on a side gives (null, 1.0);
-- PSI: ten equal-width bins spanning the profile sample, ``psi > 0.2``; values out of range are
-  dropped and counted;
+- KS: two-sample Kolmogorov-Smirnov from the counts below and at each sample point, with the asymptotic
+  Kolmogorov p-value, ``p < 0.05``; fewer than 10 values on a side gives (null, 1.0);
+- PSI: ten equal-width bins spanning the profile sample, ``psi > 0.2``; values out of range are dropped and counted;
 - votes: a feature with at least 50 current values drifts when two of the three tests agree;
 - score: drifted / (evaluated + 1e-8) > 0.4.
+
+Cells are counted where the rows are and merge by adding, over tasks, days and streamed batches alike.
 """
 
 from __future__ import annotations
 
 import math
-
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 EPS = 1e-8
+BINS = 10
 
+#: A task hands its cells on when it holds those of so many windows.
+HELD_WINDOWS = 32
 
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
-
-def mean_drift(current: DataFrame, profile: DataFrame, window: str,
-               threshold: float = 0.2) -> DataFrame:
-    """Relative change of the current mean against the finite training mean.
-
-    Reads the row-level values: an average needs only a partial (sum, count) per group.
+@dataclass
+class Baseline:
+    """What the profile knows of one feature. ``sample`` is sorted; ``cuts`` are its points and the bins' edges."""
+
+    mean: float | None
+    sample: np.ndarray
+    edges: np.ndarray
+    cuts: np.ndarray
+
+    def cells(self, values: np.ndarray) -> np.ndarray:
+        """Odd numbers for values at a cut, even ones for those between two; in order of the values."""
+        return np.searchsorted(self.cuts, values, "left") + np.searchsorted(self.cuts, values, "right")
+
+    def in_bins(self, counts: np.ndarray) -> np.ndarray:
+        """How many of the values counted by cell lie in each bin; the last one includes its right edge."""
+        below = np.concatenate([[0], counts.cumsum()])[2 * np.searchsorted(self.cuts, self.edges) + 1]
+        below[-1] += counts[2 * np.searchsorted(self.cuts, self.edges[-1]) + 1]
+        return np.diff(below)
+
+    def largest_gap(self, counts: np.ndarray) -> float:
+        """The largest distance between the sample's distribution function and that of the counted values.
+
+        Between two sample points the sample's function is flat, so the largest gap is at one of them.
+        """
+        points, total = np.unique(self.sample), counts.sum()
+        up_to = np.concatenate([[0], counts.cumsum()])
+        at = 2 * np.searchsorted(self.cuts, points) + 1
+        ends = [np.abs(np.searchsorted(self.sample, points, side) / len(self.sample) - up_to[at + k] / total)
+                for k, side in enumerate(("left", "right"))]
+        return float(np.max(ends))
+
+
+def baselines(profile: DataFrame) -> dict[str, Baseline]:
+    """The profile by feature; values that are not finite are left out of a sample."""
+    found = {}
+    for row in profile.select("feature", "mean", "sample").collect():
+        sample = np.array([v for v in row["sample"] or [] if v is not None and math.isfinite(v)], float)
+        sample.sort()
+        edges = np.empty(0)
+        if len(sample):
+            low, high = float(sample[0]), float(sample[-1])
+            low, high = (low - 0.5, high + 0.5) if low == high else (low, high)
+            edges = np.array([low, *(low + i * ((high - low) / BINS) for i in range(1, BINS)), high])
+        mean = row["mean"] if row["mean"] is not None and math.isfinite(row["mean"]) else None
+        found[row["feature"]] = Baseline(mean, sample, edges, np.unique(np.concatenate([sample, edges])))
+    return found
+
+
+#: A cell of a feature in a window, with the count and the sum of its values.
+CELL = "feature string, cell int, n long, total double"
+
+
+def drift_cells(wide: DataFrame, profile: dict[str, Baseline], window: str) -> DataFrame:
+    """Counts ``n`` and sums ``total`` of current values by ``window``, ``feature`` and ``cell``.
+
+    ``wide`` has a column for each feature, null where there is no value. A row without feature counts the rows of
+    a window, so that windows without any value are known too. Cells of several calls or tasks may repeat: add them up.
     """
-    means = current.groupBy(window, "feature").agg(F.avg("value").alias("current_mean"))
-    prof = profile.where(_finite(F.col("mean"))).select("feature", F.col("mean").alias("m"))
-    rel = F.abs(F.col("m") - F.col("current_mean")) / (F.abs(F.col("m")) + F.lit(EPS))
-    return (means.join(F.broadcast(prof), "feature")
-            .select(window, "feature", "current_mean", rel.alias("rel_change"),
-                    (rel > F.lit(threshold)).alias("drifted")))
+    kind = dict(wide.dtypes)[window]
+    features = [f for f in wide.columns if f in profile and f != window]
+
+    def handed_on(held: dict, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+        for key, (rows, sums) in held.items():
+            parts = [([None], [-1], [rows], [0.0])]
+            for feature, own in sums.items():
+                there = np.flatnonzero(own[0])
+                parts.append(([feature] * len(there), there, *own[:, there]))
+            names, cells, counts, totals = (np.concatenate(p) for p in zip(*parts, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key] * len(cells), kind), pa.array(names, pa.string()), pa.array(cells.astype(np.int32)),
+                 pa.array(counts.astype(np.int64)), pa.array(totals.astype(float))], [window, "feature", "cell", "n", "total"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, kind = {}, None
+        for batch in batches:
+            keys = batch[window].dictionary_encode("encode")
+            kind, names, place = keys.dictionary.type, keys.dictionary.to_pylist(), keys.indices.to_numpy()
+            for name, rows in zip(names, np.bincount(place, minlength=len(names)), strict=True):
+                own = held.setdefault(name, [0, {f: np.zeros((2, 2 * len(profile[f].cuts) + 1)) for f in features}])
+                own[0] += rows
+            for feature in features:
+                values = batch[feature].to_numpy(zero_copy_only=False)
+                there = ~np.isnan(values)
+                width = 2 * len(profile[feature].cuts) + 1
+                at = place[there] * width + profile[feature].cells(values[there])
+                for k, weights in enumerate((None, values[there])):
+                    sums = np.bincount(at, weights, len(names) * width).reshape(-1, width)
+                    for name, part in zip(names, sums, strict=True):
+                        held[name][1][feature][k] += part
+            if len(held) > HELD_WINDOWS:
+                yield from handed_on(held, kind)
+                held = {}
+        yield from handed_on(held, kind)
+
+    return wide.select(window, *(F.col(f).cast("double").alias(f) for f in features)).mapInArrow(
+        count, f"`{window}` {dict(wide.dtypes)[window]}, {CELL}")
+
+
+def merge_cells(cells: DataFrame, window: str) -> DataFrame:
+    """One row for each cell of a window and feature."""
+    return cells.groupBy(window, "feature", "cell").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
+def _measure(base: Baseline, counts: np.ndarray, total: float) -> tuple:
+    """Size, mean, largest gap, stability index and number of values out of range, from counts by cell."""
+    n = int(counts.sum())
+    if not len(base.sample):
+        return n, total / n if n else None, None, None, None
+    now, before = base.in_bins(counts), base.in_bins(np.bincount(base.cells(base.sample), minlength=len(counts)))
+    psi = 0.0
+    if now.sum():
+        p, q = before / before.sum(), now / now.sum()
+        psi = float(((p - q) * np.log((p + EPS) / (q + EPS))).sum())
+    return n, total / n if n else None, base.largest_gap(counts) if n else None, psi, n - int(now.sum())
+
+
+def drift_tests(cells: DataFrame, profile: dict[str, Baseline], window: str, max_change: float = 0.2,
+                alpha: float = 0.05, min_values: int = 10, max_psi: float = 0.2) -> DataFrame:
+    """The three tests of every feature of the profile in every window, one row each, and one without feature.
+
+    ``n`` is the number of current values, or of the window's rows in the row without feature. ``rel_change`` is null without any or without a finite training mean,
+    ``d`` is null if either side has fewer than ``min_values``, ``psi`` and ``out_of_range`` without a sample.
+    ``mean_drifted``, ``ks_drifted`` and ``psi_drifted`` are false where a test can't be made.
+    """
+    schema = pa.schema([("feature", pa.string()), ("n", pa.int64()), ("current_mean", pa.float64()), ("gap", pa.float64()),
+                        ("psi", pa.float64()), ("out_of_range", pa.int64()), ("train_mean", pa.float64()), ("base_n", pa.int64())])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = batch["cells"].slice(row, 1).flatten()
+                name, cell, n, total = (own.field(k) for k in range(4))
+                name, cell, n, total = name.to_numpy(False), cell.to_numpy(), n.to_numpy(), total.to_numpy()
+                found = [(None, int(n[cell < 0].sum()), *[None] * 6)]
+                for feature, base in profile.items():
+                    at = name == feature
+                    counts = np.bincount(cell[at], n[at], 2 * len(base.cuts) + 1).astype(np.int64)
+                    found.append((feature, *_measure(base, counts, float(total[at].sum())), base.mean, len(base.sample)))
+                measures = [pa.array(values, field.type) for values, field in zip(zip(*found, strict=True), schema, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch[window][row], len(found)), *measures], [window, *schema.names])
+
+    # A window has some thousand cells for each feature at most, however many rows it has.
+    gathered = merge_cells(cells, window).groupBy(window).agg(
+        F.collect_list(F.struct("feature", "cell", "n", "total")).alias("cells"))
+    found = gathered.mapInArrow(measure, f"`{window}` {dict(cells.dtypes)[window]}, feature string, n long, current_mean double, "
+                                         "gap double, psi double, out_of_range long, train_mean double, base_n long")
+    change = F.abs(F.col("train_mean") - F.col("current_mean")) / (F.abs("train_mean") + F.lit(EPS))
+    enough = (F.col("base_n") >= min_values) & (F.col("n") >= min_values)
+    scale = F.sqrt(F.col("base_n") * F.col("n") / (F.col("base_n") + F.col("n")))
+    return (found.withColumns({"rel_change": change, "d": F.when(enough, F.col("gap"))})
+            .withColumn("p_value", F.when(enough, ks_pvalue(F.col("d") * scale)).otherwise(1.0))
+            .withColumns({"mean_drifted": F.coalesce(F.col("rel_change") > max_change, F.lit(False)),
+                          "ks_drifted": F.col("p_value") < alpha,
+                          "psi_drifted": F.coalesce(F.col("psi") > max_psi, F.lit(False))})
+            .drop("gap", "train_mean", "base_n"))
 
 
 def ks_pvalue(lam: Column, terms: int = 100) -> Column:
@@ -64,203 +208,32 @@ def ks_pvalue(lam: Column, terms: int = 100) -> Column:
     return F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
 
 
-def profile_samples(profile: DataFrame) -> DataFrame:
-    """(feature, value) rows of the profile samples."""
-    return profile.select("feature", F.explode("sample").alias("value"))
+def _votes() -> Column:
+    return sum((F.col(f"{test}_drifted").cast("int") for test in ("mean", "ks", "psi")), F.lit(0))
 
 
-@dataclass
-class SamplePoints:
-    """A feature's profile sample as sorted distinct points with their multiplicities."""
-    points: list[float]
-    counts: list[int]
-
-    @property
-    def n(self) -> int:
-        return sum(self.counts)
-
-
-def profile_sample_map(profile: DataFrame) -> dict[str, SamplePoints]:
-    """Per feature, its sample (at most ~1,000 values: model-sized) as points and counts."""
-    out = {}
-    for r in profile.select("feature", "sample").collect():
-        vals = [float(v) for v in (r["sample"] or []) if v is not None and math.isfinite(v)]
-        pts = sorted(set(vals))
-        mult = {}
-        for v in vals:
-            mult[v] = mult.get(v, 0) + 1
-        out[r["feature"]] = SamplePoints(pts, [mult[v] for v in pts])
-    return out
-
-
-def sample_points(profile: DataFrame) -> DataFrame:
-    """(feature, bucket, point, b): each sorted distinct finite sample value, numbered from 1,
-    with its multiplicity; bucket 0 (below the first point) has b = 0 and no point."""
-    vals = profile.select("feature", F.explode("sample").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))))
-    mult = vals.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("b"))
-    w = Window.partitionBy("feature").orderBy("v")
-    numbered = mult.select("feature", F.row_number().over(w).alias("bucket"), F.col("v").alias("point"), "b")
-    zero = profile.select("feature", F.lit(0).alias("bucket"), F.lit(None).cast("double").alias("point"),
-                          F.lit(0).cast("long").alias("b"))
-    return numbered.unionByName(zero.join(numbered.select("feature").distinct(), "feature"))
-
-
-def ks_drift(wide: DataFrame, samples: dict[str, SamplePoints], features: list[str], window: str,
-             alpha: float = 0.05, min_values: int = 10, profile: DataFrame | None = None) -> DataFrame:
-    """Two-sample KS statistic and p-value per (window, feature) with current values.
-
-    Between two consecutive sample points the baseline ECDF is flat, so the largest gap lies at
-    the sample points themselves, from the number of current values below and at each point.
-    Each value is placed among its feature's sorted sample points by MLlib's ``Bucketizer`` (a
-    binary search in the JVM) on the wide rows; only (window, feature, point) counts, at most
-    ~1,000 per window and feature, are shuffled and scanned in order. ``samples`` (the profile's
-    points, collected) sets the splits; ``profile`` gives the same points as a table.
-    """
-    spark = wide.sparkSession
-    inf = float("inf")
-    usable = [f for f in features if f in samples and samples[f].points]
-    feats_in_profile = [f for f in features if f in samples]
-    present = F.array(*[F.when(F.col(f).isNotNull(), F.lit(f)) for f in feats_in_profile])
-    m = (wide.select(window, F.explode(F.array_compact(present)).alias("feature"))
-         .groupBy(window, "feature").agg(F.count(F.lit(1)).alias("m")))
-    sizes = spark.createDataFrame([(f, samples[f].n) for f in feats_in_profile], "feature string, n long")
-    if usable and profile is not None:
-        # Bucket j holds values in [s_j, s_j+1) with s_0 = -inf: bucket i >= 1 starts at point i.
-        nan = F.lit(float("nan"))
-        prepared = wide.select(window, *[F.coalesce(F.col(f).cast("double"), nan).alias(f) for f in usable])
-        buck = Bucketizer(splitsArray=[[-inf] + samples[f].points + [inf] for f in usable],
-                          inputCols=usable, outputCols=[f"_b_{i}" for i in range(len(usable))],
-                          handleInvalid="keep")
-        placed = buck.transform(prepared)
-        items = [F.when(~F.isnan(F.col(f)), F.struct(F.lit(f).alias("feature"),
-                                                     F.col(f"_b_{i}").cast("int").alias("bucket"),
-                                                     F.col(f).alias("value")))
-                 for i, f in enumerate(usable)]
-        long = placed.select(window, F.explode(F.array_compact(F.array(*items))).alias("p")).select(window, "p.*")
-        points = sample_points(profile)
-        per_point = (long.join(F.broadcast(points.select("feature", "bucket", "point")), ["feature", "bucket"])
-                     .groupBy(window, "feature", "bucket")
-                     .agg(F.count(F.lit(1)).alias("in_bucket"),
-                          F.count_if(F.col("value") == F.col("point")).alias("at")))
-        grid = m.select(window, "feature").join(F.broadcast(points.select("feature", "bucket", "b")), "feature")
-        joined = grid.join(per_point, [window, "feature", "bucket"], "left").fillna(0, ["in_bucket", "at"])
-        w = (Window.partitionBy(window, "feature").orderBy("bucket")
-             .rowsBetween(Window.unboundedPreceding, -1))
-        below = F.coalesce(F.sum("in_bucket").over(w), F.lit(0))
-        base_below = F.coalesce(F.sum("b").over(w), F.lit(0))
-        gaps = (joined.withColumn("lt", below).withColumn("b_lt", base_below)
-                .where(F.col("bucket") >= 1)
-                .join(m, [window, "feature"]).join(F.broadcast(sizes), "feature")
-                .select(window, "feature",
-                        F.greatest(
-                            F.abs((F.col("b_lt") + F.col("b")) / F.col("n") - (F.col("lt") + F.col("at")) / F.col("m")),
-                            F.abs(F.col("b_lt") / F.col("n") - F.col("lt") / F.col("m"))).alias("gap")))
-        stats = gaps.groupBy(window, "feature").agg(F.max("gap").alias("d"))
-    else:
-        stats = m.select(window, "feature", F.lit(None).cast("double").alias("d")).limit(0)
-    out = m.join(F.broadcast(sizes), "feature", "left").join(stats, [window, "feature"], "left")
-    small = (F.coalesce(F.col("n"), F.lit(0)) < min_values) | (F.col("m") < min_values)
-    d = F.when(small, F.lit(None).cast("double")).otherwise(F.coalesce(F.col("d"), F.lit(0.0)))
-    lam = d * F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
-    p = F.when(small, F.lit(1.0)).otherwise(ks_pvalue(lam))
-    return out.select(window, "feature", d.alias("d"), p.alias("p_value"),
-                      (p < F.lit(alpha)).alias("drifted"))
-
-
-def _edges(profile: DataFrame, bins: int) -> DataFrame:
-    """Per feature with a non-empty sample: lo, hi and the inner bin edges (numpy linspace)."""
-    s = profile_samples(profile).groupBy("feature").agg(F.min("value").alias("smin"),
-                                                       F.max("value").alias("smax"))
-    lo = F.when(F.col("smin") == F.col("smax"), F.col("smin") - 0.5).otherwise(F.col("smin"))
-    hi = F.when(F.col("smin") == F.col("smax"), F.col("smax") + 0.5).otherwise(F.col("smax"))
-    s = s.select("feature", lo.alias("lo"), hi.alias("hi"))
-    step = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    inner = F.array(*[F.col("lo") + F.lit(float(i)) * step for i in range(1, bins)])
-    return s.withColumn("inner", inner)
-
-
-def _bin(value: Column, bins: int) -> Column:
-    """Bin index against explicit edges: [e_i, e_i+1), the last bin closed; null out of range."""
-    idx = F.aggregate(F.col("inner"), F.lit(0), lambda acc, e: acc + F.when(value >= e, 1).otherwise(0))
-    inside = (value >= F.col("lo")) & (value <= F.col("hi"))
-    return F.when(inside, idx)
-
-
-def psi_drift(current: DataFrame, profile: DataFrame, windows: DataFrame, window: str,
-              bins: int = 10, threshold: float = 0.2) -> DataFrame:
-    """Population stability index per (window, feature with a non-empty sample)."""
-    edges = _edges(profile, bins)
-    base = (profile_samples(profile).join(F.broadcast(edges), "feature")
-            .withColumn("bin", _bin(F.col("value"), bins)).where(F.col("bin").isNotNull())
-            .groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("nb")))
-    base_tot = base.groupBy("feature").agg(F.sum("nb").alias("tb"))
-    cur = (current.join(F.broadcast(edges), "feature")
-           .withColumn("bin", _bin(F.col("value"), bins))
-           .groupBy(window, "feature")
-           .agg(F.count_if(F.col("bin").isNull()).alias("out_of_range"),
-                *[F.count_if(F.col("bin") == i).alias(f"q{i}") for i in range(bins)]))
-    grid = windows.crossJoin(F.broadcast(edges.select("feature")))
-    cur = grid.join(cur, [window, "feature"], "left")
-    p_map = (base.join(base_tot, "feature")
-             .groupBy("feature", "tb")
-             .agg(F.map_from_entries(F.collect_list(F.struct("bin", "nb"))).alias("pm")))
-    joined = cur.join(F.broadcast(p_map), "feature", "left")
-    tq = sum((F.coalesce(F.col(f"q{i}"), F.lit(0)) for i in range(bins)), F.lit(0))
-    terms = []
-    for i in range(bins):
-        p = F.coalesce(F.col("pm")[i], F.lit(0)).cast("double") / F.col("tb")
-        q = F.coalesce(F.col(f"q{i}"), F.lit(0)).cast("double") / tq
-        terms.append((p - q) * F.log((p + F.lit(EPS)) / (q + F.lit(EPS))))
-    psi = F.when((F.coalesce(F.col("tb"), F.lit(0)) == 0) | (tq == 0), F.lit(0.0)).otherwise(sum(terms))
-    return joined.select(window, "feature", psi.alias("psi"),
-                         F.coalesce(F.col("out_of_range"), F.lit(0)).cast("bigint").alias("out_of_range"),
-                         (psi > F.lit(threshold)).alias("drifted"))
-
-
-def drift_votes(current: DataFrame, wide: DataFrame, features: list[str], profile: DataFrame,
-                windows: DataFrame, window: str, min_values: int = 50) -> DataFrame:
-    """Per evaluated (window, feature): number of agreeing tests and the 2-of-3 verdict.
-
-    ``current`` is the long form of ``wide`` (one row per window, feature and non-null value).
+def drift_votes(tests: DataFrame, window: str, min_values: int = 50) -> DataFrame:
+    """Number of agreeing tests and the 2-of-3 verdict of each feature with enough current values."""
+    return (tests.where(F.col("feature").isNotNull() & (F.col("n") >= min_values))
+            .select(window, "feature", _votes().alias("votes"), (_votes() >= 2).alias("drifted")))
+
+
+def drift_score(tests: DataFrame, window: str, weights: dict[str, float] | None = None, min_values: int = 50,
+                threshold: float = 0.4) -> DataFrame:
+    """Weighted share of drifting features of every window, among those with enough values.
+
+    ``weights`` may hold the features' importances; a feature without one weighs 1.
     """
-    sizes = current.groupBy(window, "feature").agg(F.count(F.lit(1)).alias("n"))
-    evaluated = sizes.where(F.col("n") >= min_values).select(window, "feature")
-    samples = profile_sample_map(profile)
-    flags = [
-        mean_drift(current, profile, window).select(window, "feature", F.col("drifted").alias("f_mean")),
-        ks_drift(wide, samples, features, window, profile=profile).select(
-            window, "feature", F.col("drifted").alias("f_ks")),
-        psi_drift(current, profile, windows, window).select(window, "feature",
-                                                            F.col("drifted").alias("f_psi")),
-    ]
-    out = evaluated
-    for f in flags:
-        out = out.join(f, [window, "feature"], "left")
-    votes = sum((F.coalesce(F.col(c), F.lit(False)).cast("int") for c in ("f_mean", "f_ks", "f_psi")),
-                F.lit(0))
-    return out.select(window, "feature", votes.cast("int").alias("votes"),
-                      (votes >= 2).alias("drifted"))
-
-
-def drift_score(votes: DataFrame, windows: DataFrame, window: str,
-                weights: DataFrame | None = None, threshold: float = 0.4) -> DataFrame:
-    """Weighted share of drifting features per window (default weight 1.0)."""
-    v = votes
-    if weights is not None:
-        v = v.join(F.broadcast(weights.select("feature", "weight")), "feature", "left")
-    else:
-        v = v.withColumn("weight", F.lit(1.0))
-    w = F.coalesce(F.col("weight"), F.lit(1.0))
-    agg = v.groupBy(window).agg(
-        F.count(F.lit(1)).alias("evaluated"), F.count_if(F.col("drifted")).alias("drifted"),
-        F.sum(w).alias("tw"), F.sum(F.when(F.col("drifted"), w).otherwise(0.0)).alias("dw"))
-    out = windows.join(agg, window, "left")
-    score = F.when(F.coalesce(F.col("evaluated"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        F.col("dw") / (F.col("tw") + F.lit(EPS)))
-    return out.select(window, F.coalesce("evaluated", F.lit(0)).cast("int").alias("evaluated"),
-                      F.coalesce("drifted", F.lit(0)).cast("int").alias("drifted"),
-                      score.alias("score"), (score > F.lit(threshold)).alias("drift"))
+    weight = F.lit(1.0)
+    if weights:
+        known = F.create_map(*(F.lit(x) for item in weights.items() for x in item))
+        weight = F.coalesce(F.try_element_at(known, F.col("feature")), weight)
+    evaluated = F.col("feature").isNotNull() & (F.col("n") >= min_values)
+    drifted = evaluated & (_votes() >= 2)
+    counts = tests.groupBy(window).agg(
+        F.count_if(evaluated).cast("int").alias("evaluated"), F.count_if(drifted).cast("int").alias("drifted"),
+        (F.sum(F.when(drifted, weight).otherwise(0.0)) / (F.sum(F.when(evaluated, weight).otherwise(0.0)) + EPS)).alias("score"))
+    return counts.withColumn("drift", F.col("score") > threshold)
 
 
 def health_verdict(errors: DataFrame, drift: DataFrame, window: str, target: Column,

@@ -71,3 +71,9 @@ def numbered_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written and that nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

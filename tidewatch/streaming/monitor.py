@@ -1,10 +1,11 @@
 """Keeping drift and health verdicts current as flows land.
 
-The lake is read as a file stream; each micro-batch names the landing dates it touched, and the
-verdicts of those dates are recomputed over everything landed for them so far and appended to a
-monitoring table. ``foreachBatch`` may replay a batch after a failure, so each batch writes its
-own folder (``batch_id=N``) in overwrite mode: a replay replaces, never duplicates. Rollback is
-advice only; no registry is changed.
+The lake is read as a file stream. Each micro-batch adds what its own flows contribute to totals per day, and the
+verdicts of the days it changed are made from these totals alone and appended to a monitoring table. No earlier
+flow is read again. Rollback is advice only; no registry is changed.
+
+``foreachBatch`` may repeat a batch after a failure. Everything a batch writes has a folder of its own, made from
+what the batch before it left, so a repeated batch replaces its own part and nothing counts twice.
 """
 
 from __future__ import annotations
@@ -15,30 +16,78 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewatch.session import remove_folder
+from tidewatch.sources.tables import existing_table
+
+
+class DailyTotals:
+    """A table of totals by ``date`` that grows batch by batch.
+
+    ``totals/batch_id=N`` has the whole totals of the days that batch N changed, and ``latest/batch_id=N`` names for
+    every day the batch with its newest totals. ``merge`` adds up rows that belong together. Totals that no batch can
+    need any more are removed if this object wrote them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.merge = spark, path, merge
+        self.written: set[int] = set()
+
+    def _latest(self, batch_id: int) -> dict:
+        found = existing_table(self.spark, f"{self.path}/latest/batch_id={batch_id}")
+        return {} if found is None else {r["date"]: r["batch"] for r in found.collect()}
 
-def start_monitor(lake_stream: DataFrame, lake_batch: Callable[[], DataFrame],
-                  verdicts: Callable[[DataFrame], DataFrame], table: str, checkpoint: str,
-                  trigger: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
-    """Run ``verdicts`` on the lake slice of each batch's dates and append the result."""
+    def _read(self, latest: dict, dates: set) -> DataFrame | None:
+        parts = None
+        for batch in sorted({b for day, b in latest.items() if day in dates}):
+            own = [day for day, b in latest.items() if b == batch and day in dates]
+            part = self.spark.read.parquet(f"{self.path}/totals/batch_id={batch}").where(F.col("date").isin(own))
+            parts = part if parts is None else parts.unionByName(part)
+        return parts
+
+    def add(self, batch_id: int, new: DataFrame) -> set:
+        """Add the totals of one batch; returns the days that it changed. Rows without a date are left out."""
+        fresh = f"{self.path}/new/batch_id={batch_id}"
+        new.where(F.col("date").isNotNull()).write.mode("overwrite").parquet(fresh)
+        new = self.spark.read.parquet(fresh)
+        dates = {r["date"] for r in new.select("date").distinct().collect()}
+        before = self._latest(batch_id - 1)
+        old = self._read(before, dates)
+        merged = self.merge(new if old is None else old.unionByName(new))
+        merged.write.mode("overwrite").parquet(f"{self.path}/totals/batch_id={batch_id}")
+        after = before | dict.fromkeys(dates, batch_id)
+        (self.spark.createDataFrame(list(after.items()), "date date, batch long")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/latest/batch_id={batch_id}"))
+        remove_folder(self.spark, fresh)
+        self.written.add(batch_id)
+        for unused in self.written - {*before.values(), *after.values(), batch_id}:
+            remove_folder(self.spark, f"{self.path}/totals/batch_id={unused}")
+            self.written.discard(unused)
+        return dates
+
+    def read(self, batch_id: int, dates: set) -> DataFrame:
+        """The totals of some days after a batch."""
+        found = self._read(self._latest(batch_id), dates)
+        return self.spark.read.parquet(f"{self.path}/totals/batch_id={batch_id}").limit(0) if found is None else found
+
+
+def start_monitor(lake_stream: DataFrame, verdicts: Callable[[DataFrame, int], DataFrame], table: str,
+                  checkpoint: str, trigger: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
+    """Append to ``table`` what ``verdicts`` returns for the new flows of each batch and its number."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = [r["date"] for r in batch.select("date").distinct().collect()]
-        if not dates:
-            return
-        lake = lake_batch().where(F.col("date").isin(dates))
-        out = (verdicts(lake).where(F.col("date").isin(dates))
-               .withColumn("batch_id", F.lit(batch_id).cast("long"))
-               .withColumn("computed_at", F.current_timestamp()))
-        out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    writer = (lake_stream.writeStream.foreachBatch(on_batch)
-              .option("checkpointLocation", checkpoint))
+        (verdicts(batch, batch_id).withColumn("computed_at", F.current_timestamp())
+         .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
+
+    writer = lake_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
-def latest_verdicts(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """The most recently appended verdict of each date."""
-    log = spark.read.parquet(table)
+def latest_verdicts(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The most recently appended verdict of each date, with the columns of ``schema``; none before any batch."""
+    log = existing_table(spark, table)
+    if log is None:
+        return spark.createDataFrame([], schema)
     w = Window.partitionBy("date").orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*columns)
+    latest = log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    return latest.select(*(column.split()[0] for column in schema.split(", ")))
