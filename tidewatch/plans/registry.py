@@ -87,6 +87,7 @@ JOBS = {
     "permutation_importance": classifiers.permutation_importance,
     "compare_pe_classifiers": classifiers.compare_pe_classifiers,
     "monitor_stream": monitoring.monitor_stream,
+    "closed_hour_stream": monitoring.closed_hour_stream,
     "detect_flow_stream": monitoring.detect_flow_stream,
     "retrain_on_closed_hour": monitoring.retrain_on_closed_hour,
 }
