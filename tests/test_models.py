@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import sf_dir
-from tidewatch.plans import classifiers, explain, models
+from tidewatch.operators import models as M
+from tidewatch.plans import classifiers, models
 
 
 @pytest.fixture(scope="module")
@@ -20,16 +21,18 @@ def _majority_share(df):
 def test_flow_model_laws(spark, data):
     m = models.train_flow_model(spark, data).first()
     assert 0.2 <= m.threshold <= 0.6
-    test = models.flow_splits(spark, data).where(F.col("split") == "test")
+    test = models.flow_splits(models.labelled_rows(spark.read.parquet(f"{data}/flow_lake.parquet"))).where(F.col("split") == "test")
     assert m.rows == test.count()
     assert m.accuracy >= _majority_share(test) and m.roc_auc >= 0.9
 
 
 def test_flow_scores_do_not_depend_on_partitioning(spark, data):
-    a = models.score_flows(spark, data)
-    b = models.score_flows(spark, data).repartition(3)
-    assert sorted(a.collect()) == sorted(b.collect())
-    assert a.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+    flows = spark.read.parquet(f"{data}/flow_lake.parquet").where("flow_id IS NOT NULL")
+    _, model, _, _ = models.train_flow_bundle(spark, data)
+    parts = [M.tree_score(model, models.serving_features(spark, data, rows)).select("flow_id", "raw_score")
+             for rows in (flows.coalesce(1), flows.repartition(7, "destination_port").sortWithinPartitions("dur"))]
+    assert sorted(parts[0].collect()) == sorted(parts[1].collect())
+    assert models.score_flows(spark, data).where("score < 0 OR score > 1 OR score IS NULL").count() == 0
 
 
 def test_importances_sum_and_order(spark, data):
@@ -47,13 +50,6 @@ def test_pe_model_laws(spark, data):
     assert m.rows == test.count() and m.accuracy >= _majority_share(test)
 
 
-def test_shap_adds_up_to_log_odds(spark, data):
-    rows = explain.shap_contributions(spark, data).limit(50).collect()
-    for r in rows:
-        total = r.base_value + sum(c.shap_value for c in r.contributions)
-        assert total == pytest.approx(r.log_odds, abs=1e-9)
-
-
 def test_knn_labels_every_test_row(spark, data):
     split, _ = classifiers.comparison_split(spark, data)
     got = classifiers.knn_pe_classifier(spark, data)

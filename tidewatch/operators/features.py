@@ -48,13 +48,20 @@ def exact_median(long: DataFrame, groups: list[str], value: str = "value") -> Da
           + F.min(F.when(F.col("cum_c") >= hi_rank, F.col(value)))) / F.lit(2.0)).alias("median"))
 
 
+def with_columns_for(df: DataFrame, features: list[str]) -> DataFrame:
+    """``df`` with a null column for each feature that it lacks."""
+    return df.withColumns({c: F.lit(None).cast("double") for c in features if c not in df.columns})
+
+
 def serving_fill(df: DataFrame, means: dict[str, float], keep: list[str]) -> DataFrame:
     """Model-ready features as serving builds them, row by row.
 
     1. a null or NaN base feature takes the training mean when that mean is finite (an infinite
        value is not filled); 2. the derived features are computed; 3. NaN and infinities become
-       null; 4. remaining nulls become 0. No statistic of the batch is used.
+       null; 4. remaining nulls become 0. No statistic of the batch is used. An absent column counts
+       as null in every row.
     """
+    df = with_columns_for(df, BASE_FEATURES)
     filled: dict[str, Column] = {}
     for c in BASE_FEATURES:
         x = F.col(c).cast("double")

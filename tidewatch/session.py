@@ -62,15 +62,20 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str = "rows") -> DataFrame:
+    """``df`` written to a new table of the shared folder, so that several later steps don't compute it again."""
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def numbered_rows(df: DataFrame, name: str = "rows") -> DataFrame:
-    """``df`` with a unique ``_row`` per row, kept in a new table of the shared folder.
+    """``df`` with a unique ``_row`` per row, stored.
 
     Results computed apart can be joined back by it even where rows repeat. The numbers are written
     once, so a lost executor or a second read can't change them.
     """
-    path = new_work_path(df.sparkSession, name)
-    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
