@@ -36,15 +36,14 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
         return spark.createDataFrame([(None, 5), *((d, 1) for d in days)], "day string, n long").selectExpr("date(day) AS date", "n")
 
     def kept(batch_id):
-        days = {r["date"] for r in spark.read.parquet(f"{path}/latest/batch_id={batch_id}").collect()}
-        return {str(r["date"]): r["n"] for r in totals.read(batch_id, days).collect()}
+        return {str(r["date"]): r["n"] for r in totals.days.read(batch_id).collect()}
 
     totals.add(0, rows("2026-03-01", "2026-03-02", "2026-03-02"))
     for _ in range(2):
         changed = totals.add(1, rows("2026-03-02", "2026-03-03"))
-        assert {str(d) for d in changed} == {"2026-03-02", "2026-03-03"}
+        assert {str(d) for d, in changed} == {"2026-03-02", "2026-03-03"}
         assert kept(1) == {"2026-03-01": 1, "2026-03-02": 3, "2026-03-03": 1}
     totals.add(2, rows("2026-03-01", "2026-03-02", "2026-03-03"))
     totals.add(3, rows("2026-03-01"))
     assert kept(3) == {"2026-03-01": 3, "2026-03-02": 4, "2026-03-03": 2}
-    assert sorted(f for f in os.listdir(f"{path}/totals") if "=" in f) == ["batch_id=2", "batch_id=3"]
+    assert sorted(f for f in os.listdir(f"{path}/rows") if "=" in f) == ["version=2", "version=3"]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,17 @@ def stored(df: DataFrame, name: str = "rows") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def briefly_stored(df: DataFrame, name: str = "rows") -> Iterator[DataFrame]:
+    """``df`` as a table of the shared folder that is removed at the end of the ``with`` block."""
+    path = new_work_path(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_folder(df.sparkSession, path)
+
+
 def numbered_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """``df`` with a unique ``_row`` per row, stored.
 

@@ -16,58 +16,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.session import remove_folder
+from tidewatch.session import briefly_stored
+from tidewatch.sources.parts import PartedTable
 from tidewatch.sources.tables import existing_table
 
 
 class DailyTotals:
-    """A table of totals by ``date`` that grows batch by batch.
-
-    ``totals/batch_id=N`` has the whole totals of the days that batch N changed, and ``latest/batch_id=N`` names for
-    every day the batch with its newest totals. ``merge`` adds up rows that belong together. Totals that no batch can
-    need any more are removed if this object wrote them.
-    """
+    """A table of totals by ``date`` that grows batch by batch; ``merge`` adds up rows that belong together."""
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
-        self.spark, self.path, self.merge = spark, path, merge
-        self.written: set[int] = set()
-
-    def _latest(self, batch_id: int) -> dict:
-        found = existing_table(self.spark, f"{self.path}/latest/batch_id={batch_id}")
-        return {} if found is None else {r["date"]: r["batch"] for r in found.collect()}
-
-    def _read(self, latest: dict, dates: set) -> DataFrame | None:
-        parts = None
-        for batch in sorted({b for day, b in latest.items() if day in dates}):
-            own = [day for day, b in latest.items() if b == batch and day in dates]
-            part = self.spark.read.parquet(f"{self.path}/totals/batch_id={batch}").where(F.col("date").isin(own))
-            parts = part if parts is None else parts.unionByName(part)
-        return parts
-
-    def add(self, batch_id: int, new: DataFrame) -> set:
+        self.days, self.merge = PartedTable(spark, path, ["date"]), merge
+
+    def add(self, batch_id: int, new: DataFrame) -> set[tuple]:
         """Add the totals of one batch; returns the days that it changed. Rows without a date are left out."""
-        fresh = f"{self.path}/new/batch_id={batch_id}"
-        new.where(F.col("date").isNotNull()).write.mode("overwrite").parquet(fresh)
-        new = self.spark.read.parquet(fresh)
-        dates = {r["date"] for r in new.select("date").distinct().collect()}
-        before = self._latest(batch_id - 1)
-        old = self._read(before, dates)
-        merged = self.merge(new if old is None else old.unionByName(new))
-        merged.write.mode("overwrite").parquet(f"{self.path}/totals/batch_id={batch_id}")
-        after = before | dict.fromkeys(dates, batch_id)
-        (self.spark.createDataFrame(list(after.items()), "date date, batch long")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/latest/batch_id={batch_id}"))
-        remove_folder(self.spark, fresh)
-        self.written.add(batch_id)
-        for unused in self.written - {*before.values(), *after.values(), batch_id}:
-            remove_folder(self.spark, f"{self.path}/totals/batch_id={unused}")
-            self.written.discard(unused)
-        return dates
-
-    def read(self, batch_id: int, dates: set) -> DataFrame:
-        """The totals of some days after a batch."""
-        found = self._read(self._latest(batch_id), dates)
-        return self.spark.read.parquet(f"{self.path}/totals/batch_id={batch_id}").limit(0) if found is None else found
+        with briefly_stored(self.merge(new), "new-totals") as own:
+            dates = {tuple(r) for r in own.select("date").dropna().distinct().collect()}
+            old = self.days.read(batch_id - 1, dates)
+            return self.days.write(batch_id, own if old is None else self.merge(old.unionByName(own)))
+
+    def read(self, batch_id: int, dates: set[tuple], like: DataFrame) -> DataFrame:
+        """The totals of some days after a batch, with the columns of ``like``."""
+        found = self.days.read(batch_id, dates)
+        return like.limit(0) if found is None else found.select(like.columns)
 
 
 def start_monitor(lake_stream: DataFrame, verdicts: Callable[[DataFrame, int], DataFrame], table: str,
