@@ -40,6 +40,22 @@ def test_language_of_unseen_texts(spark, odd_documents, no_documents):
     assert {r["lang_pred"] for r in identify_languages(odd_documents, none).collect()} == {"und"}
 
 
+def test_unknown_languages_are_rejected(spark):
+    """Learned from few documents of their own languages; the other texts are a well-known sentence and made-up ones."""
+    docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents").where("text IS NOT NULL AND lang IS NOT NULL")
+    model = train_language_model(docs.where("doc_id % 4 <> 2").select("doc_id", "text", F.col("lang").alias("label")))
+    kept = identify_languages(docs.where("doc_id % 4 = 2"), model)
+    assert kept.where("lang_accepted").count() >= 0.99 * kept.count()
+    foreign = (
+            "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Wczoraj poszedłem do sklepu po chleb.",
+            "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Eilen menin kauppaan ostamaan leipää.",
+            "Minden emberi lény szabadon születik és egyenlő méltósága és joga van. Tegnap elmentem a boltba kenyérért.",
+            "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。",
+            "Все люди рождаются свободными и равными в своем достоинстве и правах.")
+    assert sum(not model.identify(text)[2] for text in foreign) >= 4
+    assert model.identify("½ ½ ² 12")[0] == "und"
+
+
 def test_toxic_words_in_unseen_spellings(spark, odd_documents):
     # Harmless stand-ins for insults, misspelt in the texts that are held out.
     def insult(k, rng):
@@ -78,7 +94,7 @@ def test_limits_follow_the_group(spark, odd_documents, no_documents):
     got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert [r["doc_id"] for r in got.where("not kept").collect()] == [600]
     odd = judge_quality(odd_documents)
-    assert odd.count() == odd_documents.count() and odd.where("text_key is null").count() == 0 if "text_key" in odd.columns else True
+    assert odd.count() == odd_documents.count() and "text_key" not in odd.columns
     assert odd.where("n_words < 50 and (kept or not base_failed)").count() == 0
     assert judge_quality(no_documents).count() == 0
 
@@ -99,6 +115,29 @@ def test_article_without_its_surroundings(spark):
     assert got.count() == 5 and got.where("text = '' and n_chars = 0").count() >= 3
 
 
+def test_comments_teasers_and_other_languages():
+    """Made-up pages: articles that are comments or lie in a sidebar, link-rich text, a language without known stop words."""
+    text = "The bridge was closed for the whole of the week, as the river had risen to the height of the road."
+    linked = "It is the <a href=/a>third closure of the bridge this year</a>, says <a href=/b>the city council</a> in a note."
+    page = f"""<body><main><article><h1>Bridge</h1><p>{text}</p><p>{linked}</p><div class="search-results-note"><p>Seen on Monday.</p></div>
+      <ul><li><a href=/1>More of the news from the region</a></li></ul></article>
+      <article class="comment"><p>I have been there and it is not as bad as all of you say that it is.</p></article></main>
+      <aside><article><p>Read this story about the man who had a boat and what he did with it.</p></article></aside></body>"""
+    assert main_text(page).startswith(f"Bridge {text} It is the third closure")
+    assert "Seen on Monday." in main_text(page)
+    assert not re.search("not as bad|had a boat", main_text(page))
+    polish = "Most zamknięto na cały tydzień, ponieważ rzeka podniosła się do poziomu drogi prowadzącej do starego młyna."
+    assert main_text(f"<div><a href=/>Strona</a></div><div><p>{polish}</p><p>{polish}</p></div>") == f"{polish} {polish}"
+
+
+def test_a_very_long_page(spark):
+    line = "It was the best of the lines that were in the book, and it was one of very many lines. "
+    page = "<article>" + f"<p>{line}</p>" * 30_000 + "</article><footer>end</footer>"
+    frame = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert extract_main_text(frame).first()["n_chars"] == 30_000 * len(line) - 1
+    assert extract_main_text(frame.limit(0)).count() == 0
+
+
 def test_pipeline_stages_hand_on_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     documents = docs = read_table(spark, folder, "documents")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -30,7 +31,7 @@ SKIPPED = frozenset("nav footer aside form menu dialog select button noscript te
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|cookies?|consent|notice|popup|modal|newsletter|"
     r"subscribe|comments?|disqus|replies|nav\w*|menu|breadcrumbs?|footer|masthead|related|recommended|share|social|"
-    r"widget|pagination|login|search)(?:$|[\s_-])", re.I)
+    r"widget|pagination|login|search(?!-results?))(?:$|[\s_-])", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd mark q s samp small span strong sub sup "
                    "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -58,8 +59,13 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without those in parts that are never the article.
 
-    Markup may be broken: a part that isn't closed ends where an article begins.
+    An article element within such a part, or with such a class, is left out as well: it is a comment or a teaser. But
+    markup may be broken: where a page has elements that are never closed, a part of their kind ends at an article.
     """
+    tags = list(_MARKUP.finditer(html))
+    unclosed = Counter()
+    for tag in tags:
+        unclosed[(tag["name"] or "").lower()] += -1 if tag["end"] else 1
     blocks, held, linked = [], [], 0
     skipping, depth, link, article, heading, at = "", 0, 0, 0, False, 0
 
@@ -69,7 +75,7 @@ def page_blocks(html: str) -> list[Block]:
             blocks.append(Block(text, linked, article > 0, heading))
         held, linked = [], 0
 
-    for tag in _MARKUP.finditer(html):
+    for tag in tags:
         if not skipping and tag.start() > at:
             text = unescape(html[at:tag.start()])
             held.append(text)
@@ -78,22 +84,24 @@ def page_blocks(html: str) -> list[Block]:
         name, closing = (tag["name"] or "").lower(), tag["end"] == "/"
         if not name:
             continue
-        if name in ("article", "main"):
+        names = " ".join(filter(None, (x for m in _NAMES.finditer(tag["rest"]) for x in m.groups()))) if tag["rest"] else ""
+        named = not closing and SKIPPED_NAMES.search(names) is not None
+        if skipping and name == skipping:
+            depth += -1 if closing else 1
+            skipping = skipping if depth else ""
+        elif name in ("article", "main") and not named and (not skipping or unclosed[skipping] > 0):
             close()
             skipping, link = "", 0
             article = max(0, article - 1) if closing else article + 1
         elif skipping:
-            if name == skipping:
-                depth += -1 if closing else 1
-                skipping = skipping if depth else ""
+            pass
         elif name == "a":
             link = 0 if closing else 1
         elif name not in INLINE:
             close()
             heading = not closing and re.fullmatch("h[1-6]", name) is not None
-            names = " ".join(filter(None, (x for m in _NAMES.finditer(tag["rest"]) for x in m.groups()))) if tag["rest"] else ""
             if not closing and name not in VOID and name != "body" and name != "html" and (
-                    name in SKIPPED or name == "header" and not article or SKIPPED_NAMES.search(names)):
+                    name in SKIPPED or name == "header" and not article or named):
                 skipping, depth, link = name, 1, 0
     if not skipping:
         held.append(unescape(html[at:]))
@@ -101,13 +109,27 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def first_pass(block: Block) -> bool | None:
-    """Whether a block is main text by its links, length and stop words; None if that can't be told."""
-    if block.linked > MAX_LINKED * len(block.text):
-        return False
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    dense = sum(w in STOP_WORDS for w in words) >= MIN_STOP_WORDS * max(1, len(words))
-    return True if dense and len(block.text) >= SHORT_CHARS else None
+def stop_words(text: str) -> bool:
+    """Whether a text has as many stop words as running text does."""
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    return sum(w in STOP_WORDS for w in words) >= MIN_STOP_WORDS * max(1, len(words))
+
+
+def first_pass(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block is main text by its links, length and stop words; None if that can't be told.
+
+    A paragraph of an article may be full of links, which a list of links is not. On a page without any stop
+    words, which is in another language, length and links decide alone.
+    """
+    dense = [stop_words(b.text) for b in blocks]
+    running = dense if any(d and len(b.text) >= SHORT_CHARS for b, d in zip(blocks, dense, strict=True)) else [True] * len(blocks)
+    labels = []
+    for block, known, runs in zip(blocks, dense, running, strict=True):
+        if block.linked > MAX_LINKED * len(block.text):
+            labels.append(None if block.article and known else False)
+        else:
+            labels.append(True if runs and len(block.text) >= SHORT_CHARS else None)
+    return labels
 
 
 def main_text(html: str | None) -> str:
@@ -118,7 +140,7 @@ def main_text(html: str | None) -> str:
     block decides.
     """
     blocks = page_blocks(html or "")
-    labels = [first_pass(b) for b in blocks]
+    labels = first_pass(blocks)
     before, last = [], None
     for label in labels:
         last = label if label is not None else last
@@ -135,7 +157,7 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of every page and ``n_chars``, its number of characters.
 
-    Rows may repeat. A null ``html`` gives an empty text.
+    Rows may repeat. A null ``html`` gives an empty text, an empty table no rows. Pages of any length are read whole.
     """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 

@@ -18,31 +18,42 @@ BITS = 12
 TEXTS_PER_LANGUAGE = 1500
 UNDETERMINED = "und"
 
+#: Letters, and a few numbers like fractions.
 _LETTER = re.compile(r"[^\W\d_]")
 
+#: Share of the right answers whose confidence is too low to tell what is usual.
+ODD = 0.005
+
+
+def plain(chances: np.ndarray, sharpness: float) -> np.ndarray:
+    """Probabilities as they were before they were sharpened: these still tell strange texts from known ones."""
+    powers = chances ** (1 / sharpness)
+    return powers / powers.sum(-1, keepdims=True)
+
 
 @dataclass
 class LanguageModel:
-    """A fitted classifier and the confidence below which its answer is rejected."""
+    """A fitted classifier and the plain confidence below which its answer is rejected."""
 
     model: SubwordModel | None
     least: float
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1, and whether to trust it; ``und`` for a text without letters."""
-        if self.model is None or not text or not _LETTER.search(text):
+        if self.model is None or not text or not any(m[0].isalpha() for m in _LETTER.finditer(text)):
             return UNDETERMINED, 0.0, False
         chances = self.model.probabilities(text)
         best = int(chances.argmax())
-        return self.model.classes[best], float(chances[best]), bool(chances[best] >= self.least)
+        return self.model.classes[best], float(chances[best]), bool(plain(chances, self.model.sharpness).max() >= self.least)
 
 
 def train_language_model(texts: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on ``texts`` (``doc_id``, ``text``, ``label``); a fifth of the sample calibrates and is not fitted on.
 
-    There, the probabilities are sharpened or softened until they are as often right as they say. An
-    answer is rejected if its confidence is nearer to a guess than to the least of the right answers.
-    Without labelled texts, every answer is ``und``.
+    There, the probabilities are sharpened or softened until they are as often right as they say. A text in an unknown
+    language is a little like each known one. An answer is rejected if its plain confidence is under half of what
+    all right answers but :data:`ODD` of them reach, so that texts in two known languages stay. Without
+    labelled texts, every answer is ``und``.
     """
     sample = sample_labelled(texts, texts.select("doc_id", "label"), per_language, BITS)
     if not len(sample.labels):
@@ -63,8 +74,8 @@ def train_language_model(texts: DataFrame, per_language: int = TEXTS_PER_LANGUAG
     model.sharpness = min((0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0), key=loss)
     chances = probabilities()
     right = chances.argmax(1) == sample.labels[rest]
-    guess = 1 / len(sample.classes)
-    return LanguageModel(model, (guess + float(chances.max(1)[right].min(initial=1.0))) / 2)
+    usual = plain(chances[right], model.sharpness).max(1)
+    return LanguageModel(model, float(np.quantile(usual, ODD)) / 2 if len(usual) else 1.0)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
