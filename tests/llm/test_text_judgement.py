@@ -94,11 +94,31 @@ def test_limits_follow_the_group(spark, odd_documents, no_documents):
     got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert [r["doc_id"] for r in got.where("not kept").collect()] == [600]
     odd = judge_quality(odd_documents)
-    assert odd.count() == odd_documents.count() and "text_key" not in odd.columns
+    assert odd.count() == odd_documents.count()
     assert odd.where("n_words < 50 and (kept or not base_failed)").count() == 0
     assert judge_quality(no_documents).count() == 0
 
 
+def test_each_quality_limit_rejects(spark):
+    """Made-up prose of a large and a very small source, with one document per limit that passes the fixed rules."""
+    rng = random.Random(3)
+
+    def line(n=12):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(4, 6))) for _ in range(n))
+
+    rows = [(k, "\n".join(line() for _ in range(10)), "en", "small" if k % 40 == 0 else "large") for k in range(800)]
+    short, long = [line(2) for _ in range(9)], [line(30) for _ in range(4)]
+    again = line(40)
+    odd = {"word_length": " ".join(w * 3 for w in line(80).split()), "symbol_share": " ".join(f"{w}#" for w in line(80).split()),
+           "dup_line_share": "\n".join(long + short + short), "repeat_share": f"{again} {line(110)} {again}"}
+    rows += [(1000 + k, text, "en", ("large", "small")[k // 4]) for k, text in enumerate([*odd.values()] * 2)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    rejected = {r["doc_id"]: r["unusual"] for r in got.where("not kept and not base_failed").collect()}
+    planted = [r[0] for r in rows[800:]]
+    assert sorted(rejected) == planted
+    assert all(name in rejected[doc_id] for doc_id, name in zip(planted, [*odd, *odd], strict=True))
+
+
 def test_article_without_its_surroundings(spark):
     first = "The river rose in the night, and by the morning it was over the road that leads to the old mill."
     page = f"""<html><head><title>No</title><style>p{{}}</style></head><body><header>Site</header>

@@ -18,25 +18,40 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-#: A group with fewer documents is judged by the limits of its language, or of all documents.
-GROUP_ROWS = 200
+#: A group's quantiles are taken as if it had so many further documents that are like its whole language's,
+#: and a language's as if it had as many like all documents. So small groups lean on larger ones, without a step.
+LENT_ROWS = 50
+#: Size of the quantile sketches: about 0.3 % error in rank.
+SKETCH_SIZE = 1000
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A number per document, and the least spread it is taken to have, so that rare slips don't count."""
+    """A number per document, and how far from its group's others it may lie.
+
+    The usual range runs between two quantiles. A value may lie beyond it by ``reach`` times its width, or by
+    ``least_room`` where the range is narrow, so that rare slips don't count.
+    """
 
     name: str
     value: Column
-    least_spread: float
+    quantiles: tuple[float, float]
+    reach: float
+    least_room: float
+    only_high: bool = False
 
 
 def measures() -> list[Measure]:
+    """Two measures with values on both sides of a middle, and two shares that are 0 for most documents.
+
+    Quartiles say nothing about the latter, so their limits come from the highest hundredth.
+    """
     words, lines = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "n_lines"))
-    return [Measure("word_length", F.col("word_chars") / words, 0.5),
-            Measure("symbol_share", F.col("n_symbols") / words, 0.05),
-            Measure("dup_line_share", F.col("n_dup_lines") / lines, 0.2),
-            Measure("repeat_share", F.col("n_repeat_words") / words, 0.15)]
+    middle, tail = (0.25, 0.75), (0.5, 0.99)
+    return [Measure("word_length", F.col("word_chars") / words, middle, 3.0, 1.5),
+            Measure("symbol_share", F.col("n_symbols") / words, middle, 3.0, 0.15),
+            Measure("dup_line_share", F.col("n_dup_lines") / lines, tail, 1.0, 0.2, only_high=True),
+            Measure("repeat_share", F.col("n_repeat_words") / words, tail, 1.0, 0.15, only_high=True)]
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -86,33 +101,39 @@ def count_texts(docs: DataFrame) -> DataFrame:
         count, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
-def group_limits(counts: DataFrame, group_rows: int = GROUP_ROWS, reach: float = 3.0) -> DataFrame:
-    """For each ``lang`` and ``source``, the lowest and highest usual value of every measure.
+def group_limits(counts: DataFrame, lent_rows: int = LENT_ROWS) -> DataFrame:
+    """For each ``lang`` and ``source``, the lowest and highest accepted value of every measure.
 
     Each group has one quantile sketch a measure. Sketches merge, so those of a language and of all documents
-    come from the groups' sketches without reading the documents again. A value is usual up to ``reach``
-    times the distance between the quartiles beyond them.
+    come from the groups' sketches without reading the documents again. The quantiles of the three levels are
+    averaged, weighted by their rows and ``lent_rows``.
     """
     every = measures()
     groups = counts.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("rows"), *(F.kll_sketch_agg_double(m.value).alias(m.name) for m in every))
+        F.count(F.lit(1)).alias("rows"), *(F.kll_sketch_agg_double(m.value, SKETCH_SIZE).alias(m.name) for m in every))
     groups = kept_table(groups, "quality-sketches")
-    merged = [F.sum("rows").alias("rows"), *(F.kll_merge_agg_double(m.name).alias(m.name) for m in every)]
-    by_lang, overall = groups.groupBy("lang").agg(*merged), groups.agg(*merged)
-
-    def limits(sketches: DataFrame, name: str) -> DataFrame:
-        found = []
-        for m in every:
-            low, high = (F.kll_sketch_get_quantile_double(m.name, F.lit(q)) for q in (0.25, 0.75))
-            width = reach * F.greatest(high - low, F.lit(m.least_spread))
-            found.append(F.struct((low - width).alias("low"), (high + width).alias("high")).alias(m.name))
-        keys = [c for c in ("lang", "source") if c in sketches.columns]
-        return sketches.select(*keys, "rows", F.struct(*found).alias(name))
+    merged = [F.sum("rows").alias("rows"), *(F.kll_merge_agg_double(m.name, SKETCH_SIZE).alias(m.name) for m in every)]
 
-    own, lang = limits(groups, "_own"), limits(by_lang, "_lang").toDF("_l", "_lang_rows", "_lang")
-    return (own.join(lang, own["lang"].eqNullSafe(lang["_l"])).crossJoin(limits(overall, "_all").select("_all"))
-            .select("lang", "source", F.when(F.col("rows") >= group_rows, F.col("_own"))
-                    .when(F.col("_lang_rows") >= group_rows, F.col("_lang")).otherwise(F.col("_all")).alias("limits")))
+    def quantiles(sketches: DataFrame, *names: str) -> DataFrame:
+        found = [F.kll_sketch_get_quantile_double(m.name, F.lit(q)) for m in every for q in m.quantiles]
+        keys = [c for c in ("lang", "source") if c in sketches.columns]
+        return sketches.select(*keys, "rows", F.array(*found)).toDF(*names)
+
+    def lean(own: str, rows: str, on: Column) -> Column:
+        return F.zip_with(own, on, lambda a, b: (a * F.col(rows) + b * lent_rows) / (F.col(rows) + lent_rows))
+
+    own = quantiles(groups, "lang", "source", "rows", "own")
+    by_lang = quantiles(groups.groupBy("lang").agg(*merged), "_lang", "lang_rows", "of_lang")
+    overall = quantiles(groups.agg(*merged), "all_rows", "of_all")
+    by_lang = by_lang.crossJoin(overall).withColumn("of_lang", lean("of_lang", "lang_rows", F.col("of_all")))
+    leaning = own.join(by_lang, own["lang"].eqNullSafe(by_lang["_lang"])).withColumn("at", lean("own", "rows", F.col("of_lang")))
+    limits = []
+    for k, m in enumerate(every):
+        low, high = F.col("at")[2 * k], F.col("at")[2 * k + 1]
+        room = F.greatest(m.reach * (high - low), F.lit(m.least_room))
+        least = F.lit(0.0) if m.only_high else low - room
+        limits.append(F.struct(least.alias("low"), (high + room).alias("high")).alias(m.name))
+    return leaning.select("lang", "source", F.struct(*limits).alias("limits"))
 
 
 def judge_quality(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated: float = MAX_REPEATED) -> DataFrame:
