@@ -87,7 +87,9 @@ def test_repeated_passage_goes_from_all_but_the_first(spark, odd_documents, no_d
     assert got[2]["repeated"] == "kept"
     odd = remove_repeated_spans(odd_documents)
     assert odd.count() == odd_documents.count()
-    assert odd.where("text is null").count() == 2 and odd.where("doc_id = 9 and removed_words > 0").count() == 0
+    assert odd.where("text is null").count() == 2
+    # Document 9 says the same 5,000 words eight times over.
+    assert odd.where("doc_id = 9 and removed_words between 34950 and 35000").count() == 1
     assert remove_repeated_spans(no_documents).count() == 0
 
 
@@ -113,3 +115,25 @@ def test_long_passages_that_begin_and_end_within_sentences_go(spark):
         assert got[k - 100]["text"] == texts[k - 100]
         before, after = texts[k].split(passage)
         assert got[k]["removed_words"] >= 25 and got[k]["text"].startswith(before) and got[k]["text"].endswith(after)
+
+
+def test_passage_that_one_document_repeats_goes(spark):
+    """Made-up words without punctuation: a passage said twice within a document, and one word said 300 times."""
+    rng = random.Random(12)
+
+    def plain(words):
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(words))
+
+    passage = plain(80)
+    rows = [(1, f"{plain(30)} {passage} {plain(30)} {passage} {plain(30)}"), (2, "again " * 300), (3, plain(300))]
+    got = {r["doc_id"]: r for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert 50 <= got[1]["removed_words"] <= 80 and passage in got[1]["text"]
+    assert got[2]["removed_words"] >= 280 and got[3]["text"] == rows[2][1]
+
+
+def test_frequent_runs_are_shared_out(spark, monkeypatch):
+    frame = spark.createDataFrame([(k, f"{_prose(k + 20, 3)} {_prose(1, 6)}") for k in range(40)], "doc_id long, text string")
+    whole = sorted(remove_repeated_spans(frame).collect())
+    monkeypatch.setattr("tidewatch.llm.spans.PLACES_PER_TASK", 7)
+    assert sorted(remove_repeated_spans(frame).collect()) == whole
+    assert sum(r["removed_words"] > 0 for r in whole) == 39

@@ -1,14 +1,14 @@
-"""Removing passages that repeat across documents, by hashes of runs of sentences and of stretches of words.
+"""Removing passages that repeat across documents, by hashes of runs of consecutive sentences.
 
-Runs of consecutive sentences find passages with their exact ends. Passages that begin and end within sentences
-hold few whole ones; chosen stretches of words, which need no punctuation, find every such passage that is long.
+Long sentences are cut at their commas, and what is still long at places that its own words choose. So the copies
+of a passage are cut alike inside, wherever it begins and ends, and any long one holds whole runs.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,30 +22,46 @@ from tidewatch.llm.corpus import WORD, ArrowSink, arrow_rows, free_name, kept_ta
 RUN_SENTENCES = 2
 #: A repeated passage shorter than this stays: short phrases are common property.
 MIN_WORDS = 25
-#: A sentence of more words is cut at its commas and the like, so that passages within it can be found.
+#: A sentence of more words is cut, so that passages within it can be found.
 LONG_SENTENCE = 12
-#: A repeated passage of so many words is found wherever it begins and ends.
-LONG_PASSAGE = 50
-#: Places of stretches are their first words' numbers plus this; places of runs are smaller.
-STRETCHES_FROM = 1 << 30
+#: The places of a run that occurs more often are compared with its first one in several tasks.
+PLACES_PER_TASK = 100_000
 
 _SENTENCE_END = re.compile(r"[.!?…]+[\"')\]»”’]*\s+|\s*\n\s*|[。！？]+")
 _CLAUSE_END = re.compile(r"[,;:|]\s+")
 _WORD = re.compile(WORD)
-_BASE = 0x9E3779B97F4A7C15
 
 
-def sentences(text: str) -> tuple[list[int], list[bytes]]:
-    """Ends of a text's sentences (with the white space after them), and their words joined by spaces."""
+def cuts_within(words: list[bytes]) -> list[int]:
+    """Which words of a long clause begin a new piece: about every fifth.
+
+    A word does so if its hash is less than those of the two words on either side. Where none is for
+    ``LONG_SENTENCE`` words, as in a repeated word, the clause is cut after as many.
+    """
+    hashes = [xxhash.xxh32_intdigest(w) for w in words]
+    cuts, last = [], 0
+    for at, (a, b, own, c, d) in enumerate(zip(hashes, hashes[1:], hashes[2:], hashes[3:], hashes[4:], strict=False), 2):
+        if (own < a and own < b and own <= c and own <= d) or at - last == LONG_SENTENCE:
+            cuts.append(at)
+            last = at
+    return cuts
+
+
+def sentences(text: str) -> tuple[list[int], list[list[bytes]]]:
+    """Ends of a text's sentences, or pieces of long ones, with the white space after them, and the words of each."""
     ends, words, at = [], [], 0
 
     def add(start: int, end: int) -> None:
         own = text[start:end].encode("utf-8", "surrogatepass").split()
         if not own and ends:
             ends[-1] = end
-        else:
-            ends.append(end)
-            words.append(b" ".join(own))
+            return
+        cuts = cuts_within(own) if len(own) > LONG_SENTENCE else []
+        if cuts:
+            begins = [m.start() for m in _WORD.finditer(text, start, end)]
+            ends.extend(begins[cut] for cut in cuts)
+        ends.append(end)
+        words.extend(own[a:b] for a, b in zip([0, *cuts], [*cuts, len(own)], strict=True))
 
     for end in [*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]:
         if end > at:
@@ -59,73 +75,44 @@ def sentences(text: str) -> tuple[list[int], list[bytes]]:
     return ends, words
 
 
-def run_hashes(words: list[bytes], run: int = RUN_SENTENCES) -> list[int]:
+def run_hashes(words: list[list[bytes]], run: int = RUN_SENTENCES) -> list[int]:
     """A signed 64-bit hash of each run of ``run`` sentences; a shorter text is one run."""
     if not words:
         return []
-    each = b"".join(xxhash.xxh64_digest(w) for w in words)
+    each = b"".join(xxhash.xxh64_digest(b" ".join(w)) for w in words)
     size = 8 * min(run, len(words))
     hashes = [xxhash.xxh64_intdigest(each[at:at + size]) for at in range(0, len(each) - size + 1, 8)]
     return np.array(hashes, np.uint64).view(np.int64).tolist()
 
 
-def stretch_hashes(words: list[bytes], size: int = MIN_WORDS, within: int = LONG_PASSAGE) -> tuple[list[int], list[int]]:
-    """First words and signed 64-bit hashes of chosen stretches of ``size`` words.
-
-    Of the stretches that any ``within`` consecutive words hold, the one with the least hash is chosen (winnowing).
-    So two texts that share as many words have a chosen stretch in common, whatever stands around them.
-    """
-    each = b" ".join(words).split()
-    if len(each) < within:
-        return [], []
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, each)), ">u8").astype(np.uint64)
-    powers = np.cumprod(np.full(len(each), _BASE, np.uint64))
-    inverse = np.cumprod(np.full(len(each), pow(_BASE, -1, 2**64), np.uint64))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
-    stretches = (total[size:] - total[:-size]) * inverse[:len(each) - size + 1]
-    windows = np.lib.stride_tricks.sliding_window_view(stretches, within - size + 1)
-    chosen = np.unique(np.concatenate([windows[at:at + 65536].argmin(axis=1) + np.arange(at, min(at + 65536, len(windows)))
-                                       for at in range(0, len(windows), 65536)]))
-    return chosen.tolist(), stretches[chosen].view(np.int64).tolist()
-
-
 def without_runs(text: str, repeated: list[int], run: int = RUN_SENTENCES, min_words: int = MIN_WORDS) -> tuple[str, int]:
-    """The text without the repeated runs and stretches, and how many words went.
+    """The text without the runs that begin at the sentences ``repeated``, and how many words went.
 
-    ``repeated`` has the first sentence of a run, or ``STRETCHES_FROM`` plus the first word of a stretch. Those that touch or
-    overlap make one passage, which goes if it has at least ``min_words`` words.
+    Runs that touch or overlap make one passage, which goes if it has at least ``min_words`` words.
     """
-    ends, _ = sentences(text)
-    starts = [0, *ends[:-1]]
-    words = [m.start() for at, end in zip(starts, ends, strict=True) for m in _WORD.finditer(text, at, end)]
-
-    def extent(at: int) -> tuple[int, int]:
-        if at < STRETCHES_FROM:
-            return starts[at], ends[min(at + run, len(ends)) - 1]
-        first, after = at - STRETCHES_FROM, at - STRETCHES_FROM + MIN_WORDS
-        return words[first], words[after] if after < len(words) else len(text)
-
+    ends, words = sentences(text)
+    starts, before = [0, *ends], [0, *accumulate(map(len, words))]
     passages = []
-    for start, end in sorted(map(extent, repeated)):
-        if passages and start <= passages[-1][1]:
-            passages[-1][1] = max(end, passages[-1][1])
+    for first in sorted(repeated):
+        after = min(first + run, len(ends))
+        if passages and first <= passages[-1][1]:
+            passages[-1][1] = after
         else:
-            passages.append([start, end])
+            passages.append([first, after])
     kept, at, gone = [], 0, 0
-    for start, end in passages:
-        count = bisect_left(words, end) - bisect_left(words, start)
+    for first, after in passages:
+        count = before[after] - before[first]
         if count >= min_words:
-            kept.append(text[at:start])
-            at, gone = end, gone + count
+            kept.append(text[at:starts[first]])
+            at, gone = starts[after], gone + count
     return "".join([*kept, text[at:]]), gone
 
 
 def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every passage that an earlier document or place has too taken out of ``text``.
 
-    Each run of ``run`` sentences is hashed, and so are stretches of words, at least one in any ``LONG_PASSAGE``
-    words. Of the places where one occurs, the first by ``doc_id`` and position keeps it; elsewhere it goes if it
-    and its repeated neighbours have ``min_words`` words or more. A stretch that only one document repeats stays.
+    Each run of ``run`` sentences is hashed. Of the places where one occurs, the first by ``doc_id`` and position
+    keeps it; elsewhere it goes if it and its repeated neighbours have ``min_words`` words or more.
     The column ``removed_words`` counts what went. All rows and other columns stay.
 
     Rows with the same ``doc_id`` and text count as one document. Null and empty texts stay as they are; a
@@ -137,11 +124,8 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, min_words:
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = ArrowSink(schema, max_bytes=20_000_000)
         for doc_id, text, key in arrow_rows(batches, "doc_id", "text", "text_key"):
-            words = sentences(text)[1]
-            for at, hashed in enumerate(run_hashes(words, run)):
+            for at, hashed in enumerate(run_hashes(sentences(text)[1], run)):
                 out.add(hashed, doc_id, key, at)
-            for at, hashed in zip(*stretch_hashes(words), strict=True):
-                out.add(hashed, doc_id, key, STRETCHES_FROM + at)
             if out.full():
                 yield out.take()
         yield out.take()
@@ -149,13 +133,15 @@ def remove_repeated_spans(docs: DataFrame, run: int = RUN_SENTENCES, min_words:
     runs = kept_table(docs.where(F.col("text") != "").select("doc_id", "text", text_key.alias("text_key"))
                       .mapInArrow(list_runs, "run long, doc_id long, text_key long, at int"), "sentence-runs")
     place = F.struct("doc_id", "text_key", "at")
-    # Most runs occur once. They are left out by their counts alone, before places are compared.
-    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("run")
-    runs = kept_table(runs.join(common, "run"), "repeated-runs")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"))
-    # A document has no more repeated runs than sentences, nor more stretches than words.
-    in_first = F.struct("doc_id", "text_key").eqNullSafe(F.struct("first.doc_id", "first.text_key"))
-    repeats = (runs.join(firsts, "run").where(~in_first | ((F.col("at") < STRETCHES_FROM) & (F.col("at") != F.col("first.at"))))
+    # Most runs occur once. They are left out by their counts alone, before places are compared. The counts are
+    # stored, as Spark splits the places of a frequent run over tasks only if it joins them with a plain table.
+    common = kept_table(runs.groupBy("run").agg(F.count(F.lit(1)).alias("places")).where("places > 1"), "run-counts")
+    runs = kept_table(runs.join(common, "run").withColumn("shares", F.ceil(F.col("places") / PLACES_PER_TASK)).drop("places"),
+                      "repeated-runs")
+    firsts = runs.groupBy("run", "shares").agg(F.min(place).alias("first"))
+    firsts = firsts.select("run", "first", F.explode(F.sequence(F.lit(1), "shares")).alias("share"))
+    runs = runs.withColumn("share", F.pmod(F.xxhash64("doc_id", "at"), "shares") + 1)
+    repeats = (runs.join(firsts, ["run", "share"]).where(~place.eqNullSafe(F.col("first")))
                .groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("repeated")))
 
     key, found, counted = (free_name(docs, n) for n in ("text_key", "repeated", "removed_words"))
