@@ -1,5 +1,6 @@
 """Feature derivation, medians, splits and formatting on rows built here."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,10 +17,30 @@ def test_ratio_with_zero_divisor_is_missing(spark):
     assert row.byte_ratio is None and row.bytes_total == 9.0
 
 
-def test_exact_median_even_count(spark):
-    long = spark.createDataFrame([("x", 1.0), ("x", 2.0), ("x", 3.0), ("x", 4.0), ("x", None)],
-                                 "feature string, value double").where("value is not null")
-    assert FT.exact_median(long, ["feature"]).first().median == 2.5
+def test_exact_medians_against_numpy(spark):
+    rng = np.random.default_rng(4)
+    columns = {"even": rng.normal(size=6000), "odd": np.append(rng.normal(size=5999), np.nan), "ties": rng.integers(0, 3, 6000) * 1.0,
+               "heavy": np.exp(rng.normal(size=6000) * 30), "gap": np.repeat([0.0, 1.0], 3000), "none": np.full(6000, np.nan)}
+    rows = [[None if np.isnan(v) else float(v) for v in row] for row in zip(*columns.values(), strict=True)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(5)
+    expected = {c: None if np.isnan(v).all() else float(np.nanmedian(v)) for c, v in columns.items()}
+    assert FT.exact_medians(df, list(columns)) == expected
+    assert expected["gap"] == 0.5
+    assert FT.exact_medians(df.limit(0), ["even"]) == {"even": None}
+
+
+def test_median_outside_its_bracket_is_searched_again(spark, monkeypatch):
+    df = spark.range(10_000).select((F.col("id") * 7919 % 10_007).cast("double").alias("x")).repartition(4)
+    expected = float(np.median([k * 7919 % 10_007 for k in range(10_000)]))
+    monkeypatch.setattr(FT, "MEDIAN_ACCURACY", 3)  # far too coarse for the first bracket
+    assert FT.exact_medians(df, ["x"]) == {"x": expected}
+
+
+def test_positions_over_many_short_files(spark):
+    rows = [(f"part-{k * 37 % 500}", line) for k in range(500) for line in range(1, 2 + k % 4)]
+    df = spark.createDataFrame(rows, "source_file string, line_no long").repartition(7)
+    got = S.file_positions(df, "source_file", "line_no").orderBy("position").collect()
+    assert [tuple(r) for r in got] == [(*row, at) for at, row in enumerate(sorted(rows))]
 
 
 def test_ordered_split_of_ninety(spark):

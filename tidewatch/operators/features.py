@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from tidewatch.functions.numeric import finite_or_null
 from tidewatch.functions.schema import BASE_FEATURES, DERIVED_FEATURES, MODEL_FEATURES
 from tidewatch.operators.ordering import running_sums
 
+#: How far, as a share of the rows, a median's bracket reaches to either side, and the accuracy of its ends,
+#: whose ranks are off by at most a share of 1 / MEDIAN_ACCURACY.
+MEDIAN_ROOM = 0.002
+MEDIAN_ACCURACY = 2000
+
 
 def derive_flow_features(df: DataFrame) -> DataFrame:
     """Append the eight derived features (NaN and infinities in the inputs count as null)."""
@@ -32,20 +39,37 @@ def to_long(df: DataFrame, features: list[str], keep: list[str] | tuple[str, ...
     return long.where(F.col("value").isNotNull()) if drop_nulls else long
 
 
-def exact_median(long: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
-    """Exact median of ``value`` per group (mean of the middle two for an even count).
+def exact_medians(df: DataFrame, features: list[str], room: float = MEDIAN_ROOM) -> dict[str, float | None]:
+    """The exact median of each feature's non-null values (mean of the middle two for an even count), or None.
 
-    Values are reduced to (group, value, count); running counts over value ranges locate the
-    middle ranks, so no group's values are ever gathered into one task.
+    Approximate quantiles ``room`` below and above the middle bracket each median. Only values in the bracket are
+    told apart; those beyond it are counted together, so each task sends two rows for them. Running counts over
+    the rest find the middle ranks. A feature whose middle lies outside its bracket is searched again in a wider one.
+    ``df`` is read twice.
     """
-    counts = long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
-    n = counts.groupBy(*groups).agg(F.sum("c").alias("n"))
-    cum = running_sums(counts, groups, value, ["c"]).join(n, groups)
-    lo_rank = F.floor((F.col("n") - 1) / 2) + 1
-    hi_rank = F.floor(F.col("n") / 2) + 1
-    return cum.groupBy(*groups).agg(
-        ((F.min(F.when(F.col("cum_c") >= lo_rank, F.col(value)))
-          + F.min(F.when(F.col("cum_c") >= hi_rank, F.col(value)))) / F.lit(2.0)).alias("median"))
+    values = {c: F.col(c).cast("double") for c in features}
+    levels = [max(0.0, 0.5 - room), min(1.0, 0.5 + room)]
+    found = df.agg(*[F.percentile_approx(v, levels, MEDIAN_ACCURACY).alias(c) for c, v in values.items()]).first()
+    brackets = {c: found[c] for c in features if found[c] is not None}
+    medians: dict[str, float | None] = dict.fromkeys(features)
+    if not brackets:
+        return medians
+    beyond = {c: (math.nextafter(low, -math.inf), math.nextafter(high, math.inf)) for c, (low, high) in brackets.items()}
+    clamped = df.select(*[F.when(values[c] < low, beyond[c][0]).when(values[c] > high, beyond[c][1])
+                          .otherwise(values[c]).alias(c) for c, (low, high) in brackets.items()])
+    counts = to_long(clamped, list(brackets)).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    n = counts.groupBy("feature").agg(F.sum("c").alias("n"))
+    running = running_sums(counts, ["feature"], "value", ["c"]).join(n, "feature")
+    middle = running.groupBy("feature").agg(
+        F.min(F.when(F.col("cum_c") * 2 >= F.col("n"), F.col("value"))).alias("lower"),
+        F.min(F.when(F.col("cum_c") * 2 > F.col("n"), F.col("value"))).alias("upper"))
+    missed = []
+    for feature, lower, upper in middle.collect():
+        if room < 0.5 and (lower == beyond[feature][0] or upper == beyond[feature][1]):
+            missed.append(feature)
+        else:
+            medians[feature] = (lower + upper) / 2.0
+    return medians | (exact_medians(df, missed, room * 16) if missed else {})
 
 
 def with_columns_for(df: DataFrame, features: list[str]) -> DataFrame:
@@ -95,5 +119,5 @@ def training_profile(df: DataFrame, order: list[str], features: list[str] = MODE
                     F.coalesce("sample", F.array().cast("array<double>")).alias("sample")))
 
 
-__all__ = ["derive_flow_features", "model_features", "to_long", "exact_median", "serving_fill",
+__all__ = ["derive_flow_features", "model_features", "to_long", "exact_medians", "serving_fill",
            "training_profile", "BASE_FEATURES", "DERIVED_FEATURES", "MODEL_FEATURES"]

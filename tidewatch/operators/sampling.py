@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.hashing import portable_hash
 from tidewatch.operators.ordering import smallest_k
+from tidewatch.session import stored
 
 HASH_VALUES = 16 ** 15  # the seeded hash has 15 hex digits
 
@@ -64,16 +65,24 @@ def cap_per_group(df: DataFrame, group: Column | str, key: str, cap: int = 50, s
 def file_positions(df: DataFrame, file_col: str, line_col: str) -> DataFrame:
     """0-based position of each row in (file, line) order across all files.
 
-    Files are short: line counts per file give each file's offset (a window over one row per
-    file), and row_number runs within each file only.
+    Line counts per file are cut into ranges of file names. The ranges' totals, one row for each shuffle partition,
+    give every range its offset, and running sums within a range give that of each file. row_number runs within a
+    file only. The ranges are stored, since both steps must see the same ones.
     """
     per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(file_col, F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_off"))
+    per_file = stored(per_file.repartitionByRange(file_col).withColumn("_range", F.spark_partition_id()), "file-ranges")
+
+    def before(*keys: str) -> Column:
+        every = Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(every), F.lit(0))
+
+    ranges = per_file.groupBy("_range").agg(F.sum("_n").alias("_n")).select("_range", before("_range").alias("_start"))
+    offsets = per_file.withColumn("_off", before("_range", file_col)).join(F.broadcast(ranges), "_range").select(
+        F.col(file_col).alias("_file"), (F.col("_start") + F.col("_off")).alias("_off"))
     w = Window.partitionBy(file_col).orderBy(line_col)
-    return (df.join(offsets, file_col)
+    return (df.join(offsets, F.col(file_col).eqNullSafe(F.col("_file")))
             .withColumn("position", (F.row_number().over(w) - 1 + F.col("_off")).cast("bigint"))
-            .drop("_off"))
+            .drop("_off", "_file"))
 
 
 def ordered_split(df: DataFrame, file_col: str, line_col: str,

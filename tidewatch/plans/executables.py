@@ -58,35 +58,26 @@ def _flat_split(spark: SparkSession, data_dir: str):
                        *[finite_or_null(F.col(n)).alias(n) for n in names]), names
 
 
-def train_medians(flat: DataFrame, names: list[str]) -> DataFrame:
-    """(feature, median) over the train split; 0 when a feature has no train value."""
-    long = FT.to_long(flat.where(F.col("split") == "train"), names, keep=[])
-    med = FT.exact_median(long, ["feature"])
-    feats = flat.sparkSession.createDataFrame([(n,) for n in names], "feature string")
-    return feats.join(med, "feature", "left").select(
-        "feature", F.coalesce("median", F.lit(0.0)).alias("median"))
+def train_medians(flat: DataFrame, names: list[str]) -> dict[str, float]:
+    """Each feature's median over the train split; 0 when a feature has no train value."""
+    medians = FT.exact_medians(flat.where(F.col("split") == "train"), names)
+    return {c: 0.0 if m is None else m for c, m in medians.items()}
 
 
 def pe_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-split medians and how many missing values they fill in each split."""
     flat, names = _flat_split(spark, data_dir)
-    medians = train_medians(flat, names)
-    miss = flat.groupBy().agg(*[
-        F.count_if(F.col(n).isNull() & (F.col("split") == s)).alias(f"{n}|{s}")
-        for n in names for s in ("train", "validation", "test")])
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("feature"), F.col(f"`{n}|train`").alias("filled_train"),
-                 F.col(f"`{n}|validation`").alias("filled_validation"),
-                 F.col(f"`{n}|test`").alias("filled_test")) for n in names]))
-    counts = miss.select(rows.alias("r")).select("r.*")
-    return medians.join(counts, "feature").select(
-        "feature", "median", "filled_train", "filled_validation", "filled_test")
+    medians, splits = train_medians(flat, names), ("train", "validation", "test")
+    miss = flat.agg(*[F.count_if(F.col(n).isNull() & (F.col("split") == s)).alias(f"{n}|{s}") for n in names for s in splits])
+    return miss.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.lit(medians[n]).alias("median"),
+                 *[F.col(f"`{n}|{s}`").alias(f"filled_{s}") for s in splits]) for n in names])))
 
 
 def standardized_wide(spark: SparkSession, data_dir: str):
     """Median-filled features z-scored with the train split's mean and population deviation."""
     flat, names = _flat_split(spark, data_dir)
-    med = {r["feature"]: r["median"] for r in train_medians(flat, names).collect()}
+    med = train_medians(flat, names)
     filled = flat.select(*KEY, "label", "split", "sha256",
                          *[F.coalesce(F.col(n).cast("double"), F.lit(float(med[n]))).alias(n)
                            for n in names])

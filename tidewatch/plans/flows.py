@@ -47,17 +47,11 @@ def derive_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_flow_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of each model feature over labelled landed flows and how many gaps it fills."""
     feats = FT.model_features(spread_narrow(labelled_flows(spark, data_dir)))
-    long = FT.to_long(feats, MODEL_FEATURES)
-    medians = FT.exact_median(long, ["feature"])
-    present = long.groupBy("feature").agg(F.count(F.lit(1)).alias("present"))
-    total = feats.agg(F.count(F.lit(1)).alias("total"))
-    names = spark.createDataFrame([(f,) for f in MODEL_FEATURES], "feature string")
-    return (names.join(medians, "feature", "left").join(present, "feature", "left")
-            .crossJoin(F.broadcast(total))
-            .select("feature", "median",
-                    F.when(F.col("median").isNotNull(),
-                           F.col("total") - F.coalesce("present", F.lit(0))).otherwise(F.lit(0))
-                    .cast("bigint").alias("filled")))
+    medians = FT.exact_medians(feats, MODEL_FEATURES)
+    gaps = feats.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in MODEL_FEATURES])
+    return gaps.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.lit(medians[c]).cast("double").alias("median"),
+                 (F.lit(0).cast("bigint") if medians[c] is None else F.col(c)).alias("filled")) for c in MODEL_FEATURES])))
 
 
 def profile_means(spark: SparkSession, data_dir: str) -> dict[str, float]:
