@@ -1,5 +1,7 @@
 """Feature derivation, medians, splits and formatting on rows built here."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,34 @@ def test_median_outside_its_bracket_is_searched_again(spark, monkeypatch):
     assert FT.exact_medians(df, ["x"]) == {"x": expected}
 
 
+def test_profile_sample_reads_only_the_first_hours(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(None if k < 3 else start + dt.timedelta(minutes=k), k, float(k), None if k % 50 else float(k), None) for k in range(3000)]
+    path = str(tmp_path / "flows")
+    spark.createDataFrame(rows, "at timestamp, id long, dense double, sparse double, none double").repartition(6).write.parquet(path)
+    df = spark.read.parquet(path)
+    got = {r["feature"]: r for r in FT.training_profile(df, ["at", "id"], ["dense", "sparse", "none"], n=100).collect()}
+    assert got["dense"]["sample"] == [float(k) for k in range(100)] and got["dense"]["mean"] == 1499.5
+    assert got["sparse"]["sample"] == [float(k) for k in range(0, 3000, 50)] and got["none"]["sample"] == []
+    assert got["none"]["mean"] is None
+    plan = FT.training_profile(df, ["at", "id"], ["dense"], n=100)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(at,2026-03-02 02:00:00" in plan
+    assert FT.training_profile(df.limit(0), ["at", "id"], ["dense"]).first()["sample"] == []
+
+
+def test_weighted_sample_stands_for_all_rows(spark):
+    day = F.when(F.col("id") % 10 == 0, F.lit(None)).otherwise(F.lit("monday"))
+    df = spark.range(40_000).select("id", day.alias("day"), (F.col("id") % 1000 == 1).cast("int").alias("label"))
+    assert S.weighted_sample(df, ["day", "label"], "id", 40_000).where("sample_weight = 1").count() == 40_000
+    sample = S.weighted_sample(df, ["day", "label"], "id", 8000).toPandas()
+    assert 7000 < len(sample) <= 8000 and (sample["label"] == 1).sum() == 40
+    rare = sample[sample["label"] == 1]
+    assert (rare["sample_weight"] == 1).all()
+    for null_day, rows in ((True, 4000), (False, 35_960)):
+        kind = sample[(sample["day"].isna() == null_day) & (sample["label"] == 0)]
+        assert kind["sample_weight"].sum() == pytest.approx(rows, rel=0.06)
+
+
 def test_positions_over_many_short_files(spark):
     rows = [(f"part-{k * 37 % 500}", line) for k in range(500) for line in range(1, 2 + k % 4)]
     df = spark.createDataFrame(rows, "source_file string, line_no long").repartition(7)

@@ -82,3 +82,13 @@ def test_retraining_on_the_first_day_of_a_lake(spark, tmp_path, monkeypatch):
     (entry,) = spark.read.parquet(work + "/log").collect()
     tested = spark.read.parquet(path).where("hour = 2 AND flow_id IS NOT NULL AND label IS NOT NULL").count()
     assert (entry["target_date"], entry["target_hour"], entry["rows"]) == (day, 2, tested)
+
+
+def test_trees_from_a_bounded_sample(spark, monkeypatch):
+    monkeypatch.setattr(models, "FLOW_PARAMS", BoostingParams(trees=3))
+    monkeypatch.setattr(models, "MAX_TRAINING_FLOWS", 1500)
+    path, _, meta, metrics = models.train_flow_bundle(spark, sf_dir("sf0.01"))
+    labelled = models.labelled_rows(spark.read.parquet(f"{sf_dir('sf0.01')}/flow_lake.parquet"))
+    train = models.flow_splits(labelled).where("split = 'train'")
+    assert train.count() > 1500 and metrics.first()["roc_auc"] > 0.85
+    assert meta.positive_weight == train.where("label = 0").count() / train.where("label = 1").count()

@@ -103,20 +103,34 @@ def training_profile(df: DataFrame, order: list[str], features: list[str] = MODE
                      n: int = 1000) -> DataFrame:
     """Per feature: mean of its non-null values and its first ``n`` non-null values in order.
 
-    The row_number filter becomes a per-partition top-n before the shuffle (WindowGroupLimit),
-    so each task sends at most n values per feature.
+    ``order`` begins with a timestamp. One pass totals every hour; the totals give the means and the hour in which
+    each feature has its ``n`` values together. The sample then reads only the rows up to that hour, which the
+    scan can skip by their time. Rows without a time come first.
     """
-    long = to_long(df.select(*order, *features), features, keep=order)
-    means = long.groupBy("feature").agg(F.avg("value").alias("mean"))
+    time, hour = F.col(order[0]), F.floor(F.unix_seconds(order[0]) / 3600)
+    hourly = df.groupBy(hour.alias("hour")).agg(*[F.struct(F.count(c).alias("n"), F.sum(c).alias("s")).alias(c) for c in features])
+    totals = hourly.select("hour", F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), f"{c}.n", f"{c}.s") for c in features])))
+    earlier = F.coalesce(F.sum("n").over(Window.partitionBy("feature").orderBy("hour")
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    needed = (totals.where("n > 0").withColumn("earlier", earlier).groupBy("feature")
+              .agg((F.sum("s") / F.sum("n")).alias("mean"), F.max(F.when(F.col("earlier") < n, F.col("hour"))).alias("last")))
+    found = {r["feature"]: (r["mean"], r["last"]) for r in needed.collect()}
+
+    def until(last: int | None) -> Column:
+        return time.isNull() if last is None else time.isNull() | (time < F.timestamp_seconds(F.lit((last + 1) * 3600)))
+
+    lasts = {c: found[c][1] if c in found else None for c in features}
+    first_rows = df.where(until(max((h for h in lasts.values() if h is not None), default=None)))
+    long = to_long(first_rows.select(*order, *[F.when(until(lasts[c]), F.col(c)).alias(c) for c in features]), features, keep=order)
     w = Window.partitionBy("feature").orderBy(*order)
     first = (long.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
              .groupBy("feature")
              .agg(F.array_sort(F.collect_list(F.struct(F.col("_rn"), F.col("value")))).alias("_s"))
              .select("feature", F.transform("_s", lambda s: s["value"]).alias("sample")))
-    feats = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    return (feats.join(means, "feature", "left").join(first, "feature", "left")
-            .select("feature", "mean",
-                    F.coalesce("sample", F.array().cast("array<double>")).alias("sample")))
+    means = df.sparkSession.createDataFrame([(c, found[c][0] if c in found else None) for c in features],
+                                            "feature string, mean double")
+    return means.join(first, "feature", "left").select(
+        "feature", "mean", F.coalesce("sample", F.array().cast("array<double>")).alias("sample"))
 
 
 __all__ = ["derive_flow_features", "model_features", "to_long", "exact_medians", "serving_fill",

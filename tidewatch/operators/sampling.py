@@ -3,6 +3,9 @@ partitioning, so reruns and recomputed tasks choose the same rows."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +65,31 @@ def cap_per_group(df: DataFrame, group: Column | str, key: str, cap: int = 50, s
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= cap)
 
 
+def weighted_sample(df: DataFrame, strata: list[str], key: str, most_rows: int, seed: int = 42,
+                    weight_col: str = "sample_weight") -> DataFrame:
+    """At most about ``most_rows`` rows, with a weight that makes each stand for those of its kind left out.
+
+    Rows of a kind (equal ``strata``, say day and label) stay if the seeded hash of ``key`` is below a threshold. Rare
+    kinds stay whole, and the others share what is left evenly. A table within the bound stays as it is, with weight 1.
+    Strata must be few, as their counts are collected; each may be null.
+    """
+    sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_size")).collect()
+    if sum(r["_size"] for r in sizes) <= most_rows:
+        return df.withColumn(weight_col, F.lit(1.0))
+    # A hash lets through a few rows more or less than its threshold says, so aim four deviations lower.
+    left, share = max(1.0, most_rows - 4 * most_rows ** 0.5), 0.0
+    for place, size in enumerate(sorted(r["_size"] for r in sizes)):
+        share = left / (len(sizes) - place)
+        if size > share:
+            break
+        left -= size
+    schema = df.select(*[F.col(c).alias(f"_s_{c}") for c in strata]).schema.add("_rate", "double")
+    rates = df.sparkSession.createDataFrame([(*r[:-1], min(1.0, share / r["_size"])) for r in sizes], schema)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in strata])
+    return (df.join(F.broadcast(rates), same).where(portable_hash(key, seed) < F.col("_rate") * HASH_VALUES)
+            .withColumn(weight_col, 1 / F.col("_rate")).drop("_rate", *[f"_s_{c}" for c in strata]))
+
+
 def file_positions(df: DataFrame, file_col: str, line_col: str) -> DataFrame:
     """0-based position of each row in (file, line) order across all files.
 
